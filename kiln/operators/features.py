@@ -136,3 +136,47 @@ def fit_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list[str]:
     if len(rows) > max_levels:
         raise ValueError(f"{col} has more than {max_levels} levels")
     return [r.v for r in rows]
+
+
+def principal_axes(df: DataFrame, cols: Sequence[str], k: int):
+    """Top-k eigenvectors of the population covariance of ``cols``.
+
+    One aggregation pass yields the d x d covariance matrix, the only state
+    that reaches the driver; its eigen-decomposition is a d x d problem.
+    Each vector has unit length and its entry of largest absolute value is
+    positive (the first such entry on a tie), so the axes are reproducible.
+    """
+    import numpy as np
+
+    d = len(cols)
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    row = df.agg(*[F.covar_pop(F.col(cols[i]), F.col(cols[j])).alias(f"c{i}_{j}")
+                   for i, j in pairs]).first()
+    cov = np.zeros((d, d))
+    for i, j in pairs:
+        v = row[f"c{i}_{j}"]
+        cov[i, j] = cov[j, i] = 0.0 if v is None else v
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(-values, kind="stable")[:k]
+    axes = []
+    for idx in order:
+        v = vectors[:, idx]
+        lead = int(np.argmax(np.abs(v)))
+        axes.append(v if v[lead] > 0 else -v)
+    return [float(values[i]) for i in order], axes
+
+
+def pca_project(df: DataFrame, cols: Sequence[str], k: int = 2, keep: Sequence[str] = (),
+                names: Sequence[str] | None = None) -> DataFrame:
+    """Standardize ``cols`` (population sd, constant gives 0) and project each
+    row on the top-k principal axes; returns ``keep`` plus the k scores."""
+    names = list(names or [f"pc{i + 1}" for i in range(k)])
+    z = standardize(df.select(*keep, *cols), list(cols))
+    _, axes = principal_axes(z, cols, k)
+    scores = []
+    for name, axis in zip(names, axes):
+        expr = F.lit(0.0)
+        for c, w in zip(cols, axis):
+            expr = expr + F.col(c) * F.lit(float(w))
+        scores.append(expr.alias(name))
+    return z.select(*keep, *scores)

@@ -47,13 +47,14 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a headed CSV folder (one file per partition, no row index)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
     return path
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`sink_csv` with its known schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return (spark.read.option("header", True).option("escape", '"')
+            .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
