@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -48,3 +48,14 @@ def output_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
     if out:
         return out.rstrip("/")
     return f"{shared_dir(spark)}/kiln-output/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Iterative fitting re-reads its input many times; reading a written copy
+    keeps each pass from replaying the joins and windows that built it, and
+    the copy outlives the loss of any executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
