@@ -23,6 +23,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(table_path(base_dir, name))
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path a file stream reads for a table: a pattern matching exactly the
+    table's file or folder, so a single Parquet file can be a stream source."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet files under ``path`` as a stream with a fixed schema.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a backlog of files
+    is taken in steps instead of one batch holding all of it.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null")) -> DataFrame:
     """Read a headed CSV file or folder the way a data-frame library would.
