@@ -24,7 +24,7 @@ PRICE_TABLE = T.StructType([
     T.StructField("volume", T.LongType()),
 ])
 
-_TELCO_TEXT = [
+TELCO_TEXT = [
     "customer_id", "gender", "partner", "dependents", "phone_service", "multiple_lines",
     "internet_service", "online_security", "online_backup", "device_protection",
     "tech_support", "streaming_tv", "streaming_movies", "contract", "paperless_billing",
