@@ -10,12 +10,22 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def spread(value: Column, like: Column) -> Column:
+    """``value`` repeated once per element of ``like``.
+
+    Spark evaluates an expression inside an element function once per
+    element; passing a per-row value in as a second array with ``zip_with``
+    evaluates it once per row instead.
+    """
+    return F.array_repeat(value, F.size(like))
+
+
 def softmax(scores: Column | str) -> Column:
     """exp(x - max) / sum(exp(x - max)) element-wise; stable for large scores."""
     a = _c(scores)
-    shifted = F.transform(a, lambda x: F.exp(x - F.array_max(a)))
+    shifted = F.zip_with(a, spread(F.array_max(a), a), lambda x, m: F.exp(x - m))
     total = F.aggregate(shifted, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(shifted, lambda x: x / total)
+    return F.zip_with(shifted, spread(total, shifted), lambda e, t: e / t)
 
 
 def argmax(scores: Column | str) -> Column:
@@ -28,7 +38,13 @@ def logsumexp(scores: Column | str) -> Column:
     """ln(sum(exp(x))) computed around the maximum."""
     a = _c(scores)
     m = F.array_max(a)
-    return m + F.log(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
+    shifted = F.zip_with(a, spread(m, a), lambda x, mm: F.exp(x - mm))
+    return m + F.log(F.aggregate(shifted, F.lit(0.0), lambda acc, x: acc + x))
+
+
+def distance_scores(center: Column, k: int) -> Column:
+    """Array of ``k`` scores -|center - j| for j = 0..k-1, ``center`` evaluated once."""
+    return F.transform(F.array_repeat(center, k), lambda c, j: -F.abs(c - j))
 
 
 def one_hot(index: Column | str, k: int) -> Column:

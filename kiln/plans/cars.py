@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.arrays import argmax, logsumexp, one_hot, softmax
+from kiln.functions.arrays import argmax, distance_scores, logsumexp, one_hot, softmax
 from kiln.operators.features import apply_codes, code_dictionary, standardize
 from kiln.operators.metrics import (
     accuracy,
@@ -102,7 +102,7 @@ def owner_split(offers: DataFrame) -> DataFrame:
 def stand_in_logits(year: Column) -> Column:
     """Owner-class scores from age alone: logit k = -|age / 3 - k|."""
     age = (F.lit(REFERENCE_YEAR) - year).cast("double")
-    return F.transform(F.sequence(F.lit(0), F.lit(N_OWNER - 1)), lambda k: -F.abs(age / 3 - k))
+    return distance_scores(age / 3, N_OWNER)
 
 
 def stand_in_scored(offers: DataFrame) -> DataFrame:
