@@ -1,8 +1,9 @@
 """Token-sequence tables: one row per sequence with its token ids as an array.
 
 Shifting, padding and position vectors are array expressions.  Lookups
-against a vocabulary either hold the whole vocabulary in every task, when a
-count shows it is small enough, or join the exploded tokens with it.
+against a vocabulary either hold it in every task as an array indexed by
+token id, when a first pass shows its ids are dense and few enough, or join
+the exploded tokens with it.
 Attention pairs every position of a sequence with the positions before it,
 which is a join on the sequence id followed by a softmax window over keys.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vocabularies up to this many rows are held in every task as a map.
+# Vocabularies up to this many rows may be held in every task.
 MAX_MAP_ROWS = 200_000
 
 
@@ -71,12 +72,20 @@ def causal_attention(embedded: DataFrame, key: str, pos: str = "pos",
                           (F.col("_e") / F.sum("_e").over(per_query)).alias("weight"))
 
 
-def vocabulary_map(vocabulary: DataFrame, key: str, value: str) -> Column | None:
-    """The vocabulary as one map value, or None when it has more than
-    ``MAX_MAP_ROWS`` rows and must be joined instead."""
-    if vocabulary.limit(MAX_MAP_ROWS + 1).count() > MAX_MAP_ROWS:
+def dense_vocabulary(vocabulary: DataFrame, key: str, value: str) -> Column | None:
+    """The vocabulary values as one array indexed by key, or None.
+
+    Only a vocabulary whose keys are exactly 0..n-1 with n at most
+    ``MAX_MAP_ROWS`` qualifies; each task then reads a token's value by
+    position.  Any other vocabulary is joined instead.
+    """
+    shape = vocabulary.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("d"),
+                           F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if not (0 < shape.n <= MAX_MAP_ROWS and shape.d == shape.n and shape.lo == 0
+            and shape.hi == shape.n - 1):
         return None
-    return vocabulary.agg(F.map_from_entries(F.collect_list(F.struct(key, value)))).scalar()
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))))
+    return vocabulary.agg(F.transform(ordered, lambda s: s["v"])).scalar()
 
 
 def unknown_token_ids(df: DataFrame, id_col: str, tokens: str, vocabulary: DataFrame,
@@ -94,11 +103,11 @@ def unknown_token_ids(df: DataFrame, id_col: str, tokens: str, vocabulary: DataF
 def words_of(df: DataFrame, id_col: str, tokens: str, vocabulary: DataFrame,
              key: str = "token_id", value: str = "word", out: str = "words") -> DataFrame:
     """Add ``out``: the vocabulary value of each token, in token order."""
-    mapping = vocabulary_map(vocabulary, key, value)
-    if mapping is not None:
-        held = df.withColumn("_vocab", mapping)
-        return held.withColumn(out, F.transform(tokens, lambda t: F.element_at(F.col("_vocab"), t))
-                               ).drop("_vocab")
+    table = dense_vocabulary(vocabulary, key, value)
+    if table is not None:
+        held = df.withColumn("_vocab", table)
+        return held.withColumn(out, F.transform(
+            tokens, lambda t: F.try_element_at(F.col("_vocab"), (t + 1).cast("int")))).drop("_vocab")
     exploded = df.select(id_col, F.posexplode(tokens).alias("_pos", "_t"))
     looked = exploded.join(vocabulary.select(F.col(key).alias("_t"), F.col(value).alias("_w")), "_t", "left")
     regrouped = looked.groupBy(id_col).agg(

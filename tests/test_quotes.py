@@ -46,3 +46,11 @@ def test_validation_reasons(spark):
                                                             4: "too_short"}
     decoded = words_of(valid, "quote_id", "tokens", v).select(F.concat_ws(" ", "words").alias("t"))
     assert decoded.first().t == "the ."
+
+
+def test_decoding_with_sparse_ids_joins(spark):
+    q = spark.createDataFrame([(1, [5, 0, 5]), (2, [0])], "quote_id bigint, tokens array<bigint>")
+    v = spark.createDataFrame([(0, "a", 1), (5, "b", 1)], "token_id bigint, word string, count bigint")
+    got = {r.quote_id: r.w for r in words_of(q, "quote_id", "tokens", v).select(
+        "quote_id", F.concat_ws(" ", "words").alias("w")).collect()}
+    assert got == {1: "b a b", 2: "a"}
