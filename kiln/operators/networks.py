@@ -1,0 +1,289 @@
+"""Small table networks trained data-parallel on Spark.
+
+A network here is category embeddings concatenated after numeric inputs,
+then dense layers with rectifiers.  Training runs epoch by epoch: the current
+weights are copied to every task, the rows of each shard (whole mini-batches,
+assigned by ``assign_batches``) are trained in order inside ``applyInPandas``
+with numpy, and the shards' weights are averaged by row count in a Spark
+aggregation (parameter averaging; McMahan et al., 2017).  The weights are the
+only state that reaches the driver, so their size follows the model, not the
+data.  Shards hold at most ``rows_per_shard`` rows, so no task holds an
+unbounded group.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kiln.operators.splits import assign_batches
+from kiln.session import materialize
+
+
+@dataclass
+class NetSpec:
+    """Shape of a table network: numeric inputs, embedded categories, layers."""
+
+    n_numeric: int
+    category_sizes: Sequence[int]
+    embed_width: int
+    hidden: Sequence[int]
+    n_out: int
+    shapes: list[tuple[str, tuple[int, ...]]] = field(init=False)
+
+    def __post_init__(self):
+        shapes = [(f"emb{i}", (int(n), self.embed_width)) for i, n in enumerate(self.category_sizes)]
+        width = self.n_numeric + self.embed_width * len(self.category_sizes)
+        for i, h in enumerate([*self.hidden, self.n_out]):
+            shapes += [(f"w{i}", (width, h)), (f"b{i}", (h,))]
+            width = h
+        self.shapes = shapes
+
+    def init(self, seed: int) -> dict[str, np.ndarray]:
+        """He-uniform dense weights, zero biases, N(0, 1) embeddings."""
+        rng = np.random.default_rng(seed)
+        params = {}
+        for name, shape in self.shapes:
+            if name.startswith("emb"):
+                params[name] = rng.normal(0.0, 1.0, size=shape)
+            elif name.startswith("w"):
+                bound = math.sqrt(6.0 / shape[0])
+                params[name] = rng.uniform(-bound, bound, size=shape)
+            else:
+                params[name] = np.zeros(shape)
+        return params
+
+    def flatten(self, params: dict[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([params[n].reshape(-1) for n, _ in self.shapes])
+
+    def unflatten(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        out, at = {}, 0
+        for name, shape in self.shapes:
+            size = int(np.prod(shape))
+            out[name] = np.asarray(flat[at:at + size], dtype=np.float64).reshape(shape)
+            at += size
+        return out
+
+
+def forward(spec: NetSpec, p: dict[str, np.ndarray], num: np.ndarray, codes: np.ndarray):
+    """Outputs and the activations the backward pass needs."""
+    parts = [num] + [p[f"emb{i}"][codes[:, i]] for i in range(len(spec.category_sizes))]
+    h = np.concatenate(parts, axis=1)
+    acts = [h]
+    n_layers = len(spec.hidden) + 1
+    for i in range(n_layers):
+        z = h @ p[f"w{i}"] + p[f"b{i}"]
+        h = np.maximum(z, 0.0) if i < n_layers - 1 else z
+        acts.append(h)
+    return h, acts
+
+
+def backward(spec: NetSpec, p: dict[str, np.ndarray], acts, codes: np.ndarray,
+             grad_out: np.ndarray) -> dict[str, np.ndarray]:
+    grads = {}
+    g = grad_out
+    n_layers = len(spec.hidden) + 1
+    for i in reversed(range(n_layers)):
+        grads[f"w{i}"] = acts[i].T @ g
+        grads[f"b{i}"] = g.sum(axis=0)
+        g = g @ p[f"w{i}"].T
+        if i > 0:
+            g = g * (acts[i] > 0)
+    for i in range(len(spec.category_sizes)):
+        lo = spec.n_numeric + i * spec.embed_width
+        ge = np.zeros_like(p[f"emb{i}"])
+        np.add.at(ge, codes[:, i], g[:, lo:lo + spec.embed_width])
+        grads[f"emb{i}"] = ge
+    return grads
+
+
+def huber_loss(out: np.ndarray, target: np.ndarray, delta: float = 1.0):
+    """Mean Huber loss over rows and targets, and its gradient."""
+    e = out - target
+    small = np.abs(e) < delta
+    loss = np.where(small, 0.5 * e * e, delta * (np.abs(e) - 0.5 * delta))
+    return float(loss.mean()), np.where(small, e, delta * np.sign(e)) / e.size
+
+
+def softmax_cross_entropy(out: np.ndarray, label: np.ndarray):
+    """Mean cross-entropy of softmax scores, its gradient and the predictions."""
+    shifted = out - out.max(axis=1, keepdims=True)
+    probs = np.exp(shifted)
+    probs /= probs.sum(axis=1, keepdims=True)
+    rows = np.arange(len(label))
+    loss = float(-np.log(probs[rows, label]).mean())
+    grad = probs.copy()
+    grad[rows, label] -= 1.0
+    return loss, grad / len(label), probs.argmax(axis=1)
+
+
+@dataclass
+class Optimizer:
+    """``adam`` or ``sgd`` with a learning rate; Adam moments restart per shard and epoch."""
+
+    kind: str
+    rate: float
+
+    def run(self, params, grads_of, batches):
+        m = {k: np.zeros_like(v) for k, v in params.items()}
+        v = {k: np.zeros_like(x) for k, x in params.items()}
+        t = 0
+        for batch in batches:
+            grads = grads_of(params, batch)
+            t += 1
+            for k in params:
+                if self.kind == "sgd":
+                    params[k] = params[k] - self.rate * grads[k]
+                    continue
+                m[k] = 0.9 * m[k] + 0.1 * grads[k]
+                v[k] = 0.999 * v[k] + 0.001 * grads[k] ** 2
+                mh, vh = m[k] / (1 - 0.9 ** t), v[k] / (1 - 0.999 ** t)
+                params[k] = params[k] - self.rate * mh / (np.sqrt(vh) + 1e-8)
+        return params
+
+
+def _arrays(pdf: pd.DataFrame, col: str, dtype) -> np.ndarray:
+    return np.stack([np.asarray(a, dtype=dtype) for a in pdf[col]])
+
+
+_SHARD_OUT = T.StructType([
+    T.StructField("shard", T.IntegerType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("loss_sum", T.DoubleType()),
+    T.StructField("cells", T.ArrayType(T.StructType([
+        T.StructField("label", T.IntegerType()), T.StructField("prediction", T.IntegerType()),
+        T.StructField("n", T.LongType())]))),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
+
+def train_table_network(train: DataFrame, test: DataFrame, spec: NetSpec, *, id_col: str, loss: str,
+                        optimizer: Optimizer, epochs: int, batch_size: int, seed: int,
+                        rows_per_shard: int = 50_000, n_classes: int | None = None):
+    """Train epoch by epoch; return the per-epoch metric rows and the final weights.
+
+    ``train`` and ``test`` hold ``id_col``, ``numbers`` (array<double>),
+    ``codes`` (array<int>) and ``targets`` (array<double>) or ``label`` (int).
+    ``loss`` is 'huber' (two targets) or 'cross_entropy' (class label).
+    Metric rows are (epoch, stage, loss, n_rows, correct, confusion) where
+    confusion lists (label, prediction, n) for classification.
+    """
+    train = materialize(train)
+    test = materialize(test)
+    n_train = train.count()
+    shards = max(1, math.ceil(n_train / rows_per_shard))
+    flat = spec.flatten(spec.init(seed))
+    metrics = []
+    classify = loss == "cross_entropy"
+
+    def grads_of(params, batch):
+        out, acts = forward(spec, params, batch["numbers"], batch["codes"])
+        if classify:
+            value, g, batch["pred"] = softmax_cross_entropy(out, batch["label"])
+        else:
+            value, g = huber_loss(out, batch["targets"])
+        batch["loss"] = value
+        return backward(spec, params, acts, batch["codes"], g)
+
+    def shard_trainer(start: np.ndarray):
+        return lambda pdf: train_shard(pdf, start)
+
+    def train_shard(pdf: pd.DataFrame, start: np.ndarray) -> pd.DataFrame:
+        pdf = pdf.sort_values(["batch_id", id_col])
+        params = spec.unflatten(start)
+        batches = []
+        for _, part in pdf.groupby("batch_id", sort=True):
+            b = {"numbers": _arrays(part, "numbers", np.float64),
+                 "codes": _arrays(part, "codes", np.int64), "n": len(part)}
+            if classify:
+                b["label"] = part["label"].to_numpy(np.int64)
+            else:
+                b["targets"] = _arrays(part, "targets", np.float64)
+            batches.append(b)
+        params = optimizer.run(params, grads_of, batches)
+        loss_sum = sum(b["loss"] * b["n"] for b in batches)
+        cells = []
+        if classify:
+            pairs = pd.DataFrame({"label": np.concatenate([b["label"] for b in batches]),
+                                  "prediction": np.concatenate([b["pred"] for b in batches])})
+            counts = pairs.value_counts().reset_index(name="n")
+            cells = [{"label": int(a), "prediction": int(b), "n": int(c)}
+                     for a, b, c in counts[["label", "prediction", "n"]].itertuples(index=False)]
+        return pd.DataFrame([{"shard": int(pdf["shard"].iloc[0]), "n_rows": int(len(pdf)),
+                              "loss_sum": float(loss_sum), "cells": cells,
+                              "weights": spec.flatten(params).tolist()}])
+
+    for epoch in range(epochs):
+        assigned = assign_batches(train, id_col, batch_size, [epoch], seed=seed, drop_singleton=True)
+        rows = train.join(assigned.select(id_col, "batch_id"), id_col).withColumn(
+            "shard", (F.col("batch_id") % shards).cast("int"))
+        per_shard = materialize(rows.groupBy("shard").applyInPandas(shard_trainer(flat.copy()), _SHARD_OUT))
+        averaged = (per_shard.select("n_rows", F.posexplode("weights").alias("i", "w"))
+                    .groupBy("i").agg((F.sum(F.col("w") * F.col("n_rows")) / F.sum("n_rows")).alias("w"))
+                    .orderBy("i").collect())
+        flat = np.array([r.w for r in averaged])
+        totals = per_shard.agg(F.sum("n_rows").alias("n"), F.sum("loss_sum").alias("s")).first()
+        cells = None
+        if classify:
+            summed = per_shard.select(F.explode("cells").alias("c")).groupBy("c.label", "c.prediction").agg(
+                F.sum("c.n").alias("n")).collect()
+            cells = [(int(r.label), int(r.prediction), int(r.n)) for r in summed]
+        correct = sum(n for a, b, n in cells if a == b) if cells is not None else None
+        metrics.append((epoch, "train", totals.s / totals.n, int(totals.n), correct, cells))
+        metrics.append((epoch, "test", *evaluate_table_network(test, spec, flat, loss, batch_size,
+                                                               n_classes)))
+    return metrics, spec.unflatten(flat)
+
+
+def evaluate_table_network(rows: DataFrame, spec: NetSpec, flat: np.ndarray, loss: str,
+                           batch_size: int, n_classes: int | None):
+    """Row-weighted loss, row count, correct count and confusion cells of ``rows``."""
+    classify = loss == "cross_entropy"
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
+                           T.StructField("label", T.IntegerType()),
+                           T.StructField("prediction", T.IntegerType())])
+
+    def score(batches):
+        params = spec.unflatten(flat)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            out, _ = forward(spec, params, _arrays(pdf, "numbers", np.float64),
+                             _arrays(pdf, "codes", np.int64))
+            if classify:
+                label = pdf["label"].to_numpy(np.int64)
+                shifted = out - out.max(axis=1, keepdims=True)
+                logp = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+                per_row = -logp[np.arange(len(label)), label]
+                pred = out.argmax(axis=1)
+                yield pd.DataFrame({"n": 1, "loss_sum": per_row, "label": label.astype(np.int32),
+                                    "prediction": pred.astype(np.int32)})
+            else:
+                e = out - _arrays(pdf, "targets", np.float64)
+                small = np.abs(e) < 1.0
+                per_row = np.where(small, 0.5 * e * e, np.abs(e) - 0.5).mean(axis=1)
+                yield pd.DataFrame({"n": 1, "loss_sum": per_row, "label": 0, "prediction": 0})
+
+    scored = rows.mapInPandas(score, schema)
+    if not classify:
+        t = scored.agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("s")).first()
+        return (t.s / t.n if t.n else None), int(t.n or 0), None, None
+    cells = scored.groupBy("label", "prediction").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("s"))
+    got = cells.collect()
+    n = sum(r.n for r in got)
+    correct = sum(r.n for r in got if r.label == r.prediction)
+    return (sum(r.s for r in got) / n if n else None), int(n), int(correct), \
+        [(int(r.label), int(r.prediction), int(r.n)) for r in got]
+
+
+def weights_table(spark, params: dict[str, np.ndarray]) -> DataFrame:
+    """``(name, shape, values)``: one row per weight array."""
+    rows = [(k, list(v.shape), v.reshape(-1).tolist()) for k, v in params.items()]
+    return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")

@@ -1,0 +1,97 @@
+"""Training the two used-car networks: a two-target regressor (owner rank and
+price, Huber loss, Adam) and a four-class owner classifier (cross-entropy,
+SGD).  Both learn 8-wide category embeddings next to standardized numbers and
+train data-parallel with ``kiln.operators.networks``.
+
+The stated recipes run 999 epochs; the jobs take ``epochs`` and default to
+fewer so a run over the whole table stays short.  Each job writes its trained
+weights table and its per-epoch metric log.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kiln.operators.features import apply_codes, code_dictionary, standardize
+from kiln.operators.networks import NetSpec, Optimizer, train_table_network, weights_table
+from kiln.operators.splits import split_random
+from kiln.plans.cars import CATEGORIES, EMBED_WIDTH, N_OWNER, feature_vectors, kept_offers, owner_split
+from kiln.session import output_dir
+
+EPOCHS, BATCH_SIZE, SEED = 10, 16, 0
+OWNER_CATEGORIES = ["brand", "fuel", "seller_type"]
+
+
+def _category_sizes(dictionary: DataFrame, cols) -> list[int]:
+    counts = {r.column: r.n for r in dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [int(counts.get(c, 0)) + 1 for c in cols]
+
+
+def _write_results(spark: SparkSession, target: str, params, metrics: DataFrame) -> DataFrame:
+    weights_table(spark, params).write.mode("errorifexists").parquet(f"{target}/weights")
+    metrics.write.mode("errorifexists").parquet(f"{target}/metrics")
+    return spark.read.parquet(f"{target}/metrics")
+
+
+def car_price_mlp(spark: SparkSession, base_dir: str, out: str | None = None,
+                  epochs: int = EPOCHS) -> DataFrame:
+    """34 inputs (2 numbers, 4 embeddings of 8), layers 200 and 100, 2 outputs."""
+    target = output_dir(spark, "car_price_mlp", out)
+    kept = kept_offers(spark, base_dir)
+    dictionary = code_dictionary(kept, CATEGORIES)
+    rows = split_random(feature_vectors(kept), "offer_id", seed=SEED, train_size=0.7)
+    spec = NetSpec(2, _category_sizes(dictionary, CATEGORIES), EMBED_WIDTH, [200, 100], 2)
+    metrics, params = train_table_network(
+        rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), spec,
+        id_col="offer_id", loss="huber", optimizer=Optimizer("adam", 1e-3), epochs=epochs,
+        batch_size=BATCH_SIZE, seed=SEED)
+    table = spark.createDataFrame([(e, s, float(v), int(n)) for e, s, v, n, _, _ in metrics],
+                                  "epoch int, stage string, loss double, n_rows bigint")
+    return _write_results(spark, target, params, table)
+
+
+def _owner_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept offers with codes, the four numbers standardized on train rows, and the split."""
+    kept = kept_offers(spark, base_dir).withColumn(
+        "automatic", (F.col("transmission") == "Automatic").cast("double"))
+    split = owner_split(kept_offers(spark, base_dir)).select("offer_id", "split")
+    rows = kept.join(split, "offer_id")
+    numbers = ["year", "km_driven", "selling_price", "automatic"]
+    z = standardize(rows, numbers, over=rows.where(F.col("split") == "train"))
+    coded = apply_codes(z, code_dictionary(kept, OWNER_CATEGORIES), OWNER_CATEGORIES)
+    return coded.select("offer_id", "split", F.array(*[F.col(c).cast("double") for c in numbers]).alias("numbers"),
+                        F.array(*[F.col(c).cast("int") for c in OWNER_CATEGORIES]).alias("codes"),
+                        F.col("owner_class").alias("label"))
+
+
+def _macro_f1_skip(cells) -> float | None:
+    f1 = []
+    for c in range(N_OWNER):
+        tp = sum(n for a, b, n in cells if a == c and b == c)
+        fp = sum(n for a, b, n in cells if b == c and a != c)
+        fn = sum(n for a, b, n in cells if a == c and b != c)
+        if tp > 0:
+            f1.append(2 * tp / (2 * tp + fp + fn))
+    return sum(f1) / len(f1) if f1 else None
+
+
+def car_owner_mlp(spark: SparkSession, base_dir: str, out: str | None = None,
+                  epochs: int = EPOCHS) -> DataFrame:
+    """28 inputs (4 numbers, 3 embeddings of 8), layers 20 and 10, 4 classes."""
+    target = output_dir(spark, "car_owner_mlp", out)
+    rows = _owner_rows(spark, base_dir)
+    dictionary = code_dictionary(kept_offers(spark, base_dir), OWNER_CATEGORIES)
+    spec = NetSpec(4, _category_sizes(dictionary, OWNER_CATEGORIES), EMBED_WIDTH, [20, 10], N_OWNER)
+    metrics, params = train_table_network(
+        rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"), spec,
+        id_col="offer_id", loss="cross_entropy", optimizer=Optimizer("sgd", 1e-3), epochs=epochs,
+        batch_size=BATCH_SIZE, seed=SEED, n_classes=N_OWNER)
+    table = spark.createDataFrame(
+        [(e, s, float(v), float(c) / n if n else None, _macro_f1_skip(cells))
+         for e, s, v, n, c, cells in metrics],
+        "epoch int, stage string, loss double, accuracy double, macro_f1 double")
+    last_test = [m for m in metrics if m[1] == "test"][-1][5]
+    spark.createDataFrame(last_test, "label int, prediction int, n bigint").write.mode(
+        "errorifexists").parquet(f"{target}/last_test_confusion")
+    return _write_results(spark, target, params, table)

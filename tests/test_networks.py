@@ -1,0 +1,64 @@
+"""Table networks: gradients against finite differences, and training laws."""
+
+import math
+
+import numpy as np
+
+from kiln.operators.networks import NetSpec, backward, forward, huber_loss, softmax_cross_entropy
+from kiln.plans import car_networks
+
+
+def _check_gradients(loss_kind):
+    rng = np.random.default_rng(0)
+    spec = NetSpec(2, [3, 2], 2, [4], 3 if loss_kind == "ce" else 2)
+    p = spec.init(1)
+    num = rng.normal(size=(5, 2))
+    codes = np.stack([rng.integers(0, 3, 5), rng.integers(0, 2, 5)], axis=1)
+    label = rng.integers(0, 3, 5)
+    target = rng.normal(size=(5, 2)) * 3
+
+    def loss_and_grad(params):
+        out, acts = forward(spec, params, num, codes)
+        if loss_kind == "ce":
+            value, g, _ = softmax_cross_entropy(out, label)
+        else:
+            value, g = huber_loss(out, target)
+        return value, backward(spec, params, acts, codes, g)
+
+    _, grads = loss_and_grad(p)
+    for name in p:
+        flat = p[name].reshape(-1)
+        for i in range(flat.size):
+            saved = flat[i]
+            flat[i] = saved + 1e-6
+            up, _ = loss_and_grad(p)
+            flat[i] = saved - 1e-6
+            down, _ = loss_and_grad(p)
+            flat[i] = saved
+            assert abs((up - down) / 2e-6 - grads[name].reshape(-1)[i]) < 1e-5, name
+
+
+def test_gradients_cross_entropy():
+    _check_gradients("ce")
+
+
+def test_gradients_huber():
+    _check_gradients("huber")
+
+
+def test_price_network_laws(spark, sf_small, scratch_dir):
+    rows = car_networks.car_price_mlp(spark, sf_small, out=f"{scratch_dir}/price", epochs=4).collect()
+    train = sorted((r.epoch, r.loss) for r in rows if r.stage == "train")
+    assert all(math.isfinite(r.loss) and r.loss >= 0 for r in rows)
+    assert train[-1][1] < train[0][1]
+    weights = spark.read.parquet(f"{scratch_dir}/price/weights")
+    assert weights.count() == 4 + 2 * 3
+
+
+def test_owner_network_laws(spark, sf_odd, scratch_dir):
+    rows = car_networks.car_owner_mlp(spark, sf_odd, out=f"{scratch_dir}/owner", epochs=2).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert math.isfinite(r.loss)
+        assert 0 <= r.accuracy <= 1 and (r.macro_f1 is None or 0 <= r.macro_f1 <= 1)
+    assert spark.read.parquet(f"{scratch_dir}/owner/last_test_confusion").count() > 0
