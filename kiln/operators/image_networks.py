@@ -1,0 +1,102 @@
+"""Scoring images with a small convolutional classifier.
+
+The pooled network: convolution 3 -> 5 (3 x 3, padding 1), batch norm,
+rectifier, max pool (4, stride 2, padding 1), convolution 5 -> 9 with the same
+norm, rectifier and pool, convolution 9 -> 9, then a linear layer from the
+flattened 9 x 7 x 7 map to the class scores and a softmax.  Batch norm uses
+its running statistics, as a network in evaluation mode does.
+
+Weights are a table ``(name, shape, values)``; every task receives the
+weights once and scores its images a batch at a time with numpy.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from kiln.operators.images import conv2d, max_pool2d
+
+BN_EPS = 1e-5
+
+# (name, shape) of every weight of the pooled network for 67 classes.
+def pooled_shapes(n_classes: int) -> list[tuple[str, tuple[int, ...]]]:
+    return [
+        ("conv1", (5, 3, 3, 3)), ("bn1_gamma", (5,)), ("bn1_beta", (5,)), ("bn1_mean", (5,)), ("bn1_var", (5,)),
+        ("conv2", (9, 5, 3, 3)), ("bn2_gamma", (9,)), ("bn2_beta", (9,)), ("bn2_mean", (9,)), ("bn2_var", (9,)),
+        ("conv3", (9, 9, 3, 3)), ("fc_w", (n_classes, 441)), ("fc_b", (n_classes,)),
+    ]
+
+
+def seeded_weights(n_classes: int, seed: int) -> dict[str, np.ndarray]:
+    """Untrained weights: uniform within 1 / sqrt(fan-in), unit norms, zero statistics."""
+    rng = np.random.default_rng(seed)
+    out = {}
+    for name, shape in pooled_shapes(n_classes):
+        if name.startswith("conv") or name.startswith("fc_"):
+            fan_in = int(np.prod(shape[1:])) if name != "fc_b" else 441
+            bound = 1.0 / math.sqrt(fan_in)
+            out[name] = rng.uniform(-bound, bound, size=shape)
+        elif name.endswith("gamma") or name.endswith("var"):
+            out[name] = np.ones(shape)
+        else:
+            out[name] = np.zeros(shape)
+    return out
+
+
+def weights_frame(spark: SparkSession, weights: dict[str, np.ndarray]) -> DataFrame:
+    rows = [(k, list(v.shape), v.reshape(-1).astype(float).tolist()) for k, v in weights.items()]
+    return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")
+
+
+def read_weights(table: DataFrame) -> dict[str, np.ndarray]:
+    """The weights as arrays; the table has one row per weight array, so it is small."""
+    return {r.name: np.asarray(r["values"], dtype=np.float64).reshape(r.shape) for r in table.collect()}
+
+
+def _norm(x: np.ndarray, w: dict[str, np.ndarray], tag: str) -> np.ndarray:
+    shape = (1, -1, 1, 1)
+    z = (x - w[f"{tag}_mean"].reshape(shape)) / np.sqrt(w[f"{tag}_var"].reshape(shape) + BN_EPS)
+    return w[f"{tag}_gamma"].reshape(shape) * z + w[f"{tag}_beta"].reshape(shape)
+
+
+def pooled_forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """Class probabilities of a batch (B, 3, 28, 28)."""
+    h = max_pool2d(np.maximum(_norm(conv2d(x, w["conv1"], 1, 1), w, "bn1"), 0.0), 4, 2, 1)
+    h = max_pool2d(np.maximum(_norm(conv2d(h, w["conv2"], 1, 1), w, "bn2"), 0.0), 4, 2, 1)
+    h = conv2d(h, w["conv3"], 1, 1).reshape(x.shape[0], -1)
+    logits = h @ w["fc_w"].T + w["fc_b"]
+    logits -= logits.max(axis=1, keepdims=True)
+    p = np.exp(logits)
+    return p / p.sum(axis=1, keepdims=True)
+
+
+SCORES = T.StructType([
+    T.StructField("image_id", T.LongType()),
+    T.StructField("label", T.IntegerType()),
+    T.StructField("prediction", T.IntegerType()),
+    T.StructField("max_prob", T.DoubleType()),
+    T.StructField("probs", T.ArrayType(T.DoubleType())),
+])
+
+
+def score_images(chw_images: DataFrame, weights: dict[str, np.ndarray], side: int = 28,
+                 channels: int = 3) -> DataFrame:
+    """``image_id, label, prediction, max_prob, probs`` for every image."""
+    def score(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["chw"]]).reshape(
+                -1, channels, side, side)
+            probs = pooled_forward(x, weights)
+            pred = probs.argmax(axis=1)
+            yield pd.DataFrame({"image_id": pdf["image_id"].to_numpy(), "label": pdf["label"].to_numpy(),
+                                "prediction": pred.astype(np.int32), "max_prob": probs.max(axis=1),
+                                "probs": list(probs)})
+
+    return chw_images.select("image_id", "label", "chw").mapInPandas(score, SCORES)

@@ -82,34 +82,46 @@ def normalize_channels(chw_images: DataFrame, moments: DataFrame, chw: str = "ch
             .withColumn(out, F.transform(F.col(chw), norm)).drop("_moments"))
 
 
+def conv2d(x: np.ndarray, kernel: np.ndarray, stride: int = 1, pad: int = 0) -> np.ndarray:
+    """Zero-padded cross-correlation without bias: ``x`` (B, C, H, W), ``kernel``
+    (O, C, k, k) -> (B, O, H', W') with side int((n + 2p - k) / s) + 1."""
+    b, c, h, w = x.shape
+    o, _, k, _ = kernel.shape
+    padded = np.zeros((b, c, h + 2 * pad, w + 2 * pad), dtype=np.float64)
+    padded[:, :, pad:pad + h, pad:pad + w] = x
+    oh, ow = (h + 2 * pad - k) // stride + 1, (w + 2 * pad - k) // stride + 1
+    out = np.zeros((b, o, oh, ow), dtype=np.float64)
+    for i in range(k):
+        for j in range(k):
+            patch = padded[:, :, i:i + stride * (oh - 1) + 1:stride, j:j + stride * (ow - 1) + 1:stride]
+            out += np.einsum("bchw,oc->bohw", patch, kernel[:, :, i, j])
+    return out
+
+
+def max_pool2d(x: np.ndarray, size: int, stride: int, pad: int) -> np.ndarray:
+    """Max pool over (B, C, H, W); padded places hold minus infinity, so they are never chosen."""
+    b, c, h, w = x.shape
+    oh, ow = (h + 2 * pad - size) // stride + 1, (w + 2 * pad - size) // stride + 1
+    framed = np.full((b, c, h + 2 * pad, w + 2 * pad), -np.inf)
+    framed[:, :, pad:pad + h, pad:pad + w] = x
+    out = np.full((b, c, oh, ow), -np.inf)
+    for i in range(size):
+        for j in range(size):
+            out = np.maximum(out, framed[:, :, i:i + stride * (oh - 1) + 1:stride,
+                                         j:j + stride * (ow - 1) + 1:stride])
+    return out
+
+
 def conv_relu_pool_batch(images: np.ndarray, kernel: np.ndarray, pad: int = 1,
                          pool: int = 4, pool_stride: int = 2, pool_pad: int = 1) -> np.ndarray:
     """One-channel convolution (stride 1, zero padding ``pad``), ReLU and max pool.
 
-    ``images`` is (B, C, H, W) and ``kernel`` (C, k, k).  Padded places of the
-    pool are never chosen: they hold minus infinity.
+    ``images`` is (B, C, H, W) and ``kernel`` (C, k, k); returns (B, H'' * W'').
     """
-    b, c, h, w = images.shape
-    k = kernel.shape[-1]
-    padded = np.zeros((b, c, h + 2 * pad, w + 2 * pad), dtype=np.float64)
-    padded[:, :, pad:pad + h, pad:pad + w] = images
-    oh, ow = h + 2 * pad - k + 1, w + 2 * pad - k + 1
-    conv = np.zeros((b, oh, ow), dtype=np.float64)
-    for ci in range(c):
-        for i in range(k):
-            for j in range(k):
-                conv += kernel[ci, i, j] * padded[:, ci, i:i + oh, j:j + ow]
+    conv = conv2d(images, kernel[None], stride=1, pad=pad)
     act = np.maximum(conv, 0.0)
-    ph, pw = (oh + 2 * pool_pad - pool) // pool_stride + 1, (ow + 2 * pool_pad - pool) // pool_stride + 1
-    framed = np.full((b, oh + 2 * pool_pad, ow + 2 * pool_pad), -np.inf)
-    framed[:, pool_pad:pool_pad + oh, pool_pad:pool_pad + ow] = act
-    out = np.full((b, ph, pw), -np.inf)
-    for i in range(pool):
-        for j in range(pool):
-            window = framed[:, i:i + pool_stride * (ph - 1) + 1:pool_stride,
-                            j:j + pool_stride * (pw - 1) + 1:pool_stride]
-            out = np.maximum(out, window)
-    return out.reshape(b, ph * pw)
+    pooled = max_pool2d(act, pool, pool_stride, pool_pad)
+    return pooled.reshape(images.shape[0], -1)
 
 
 def conv_features(chw: Column, channels: int, height: int, width: int, kernel: np.ndarray) -> Column:

@@ -49,22 +49,23 @@ def sinusoidal_position(pos: Column, d: int) -> list[Column]:
     return out
 
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+def dot(a: Column, b: Column, width: int) -> Column:
+    """Dot product of two arrays of a known width, as plain compiled arithmetic."""
+    return sum((a[i] * b[i] for i in range(1, width)), a[0] * b[0])
 
 
-def causal_attention(embedded: DataFrame, key: str, pos: str = "pos",
+def causal_attention(embedded: DataFrame, key: str, width: int, pos: str = "pos",
                      vector: str = "embedding") -> DataFrame:
     """Weights of every query position over itself and earlier key positions.
 
-    score = q . k / sqrt(d) with identity projections; the softmax runs over
-    the keys of one query.  The join and the window are both keyed by the
-    sequence id, so the window reuses the join's partitioning.
+    score = q . k / sqrt(width) with identity projections; the softmax runs
+    over the keys of one query.  The join and the window are both keyed by
+    the sequence id, so the window reuses the join's partitioning.
     """
     q = embedded.select(key, F.col(pos).alias("q_pos"), F.col(vector).alias("_q"))
     k = embedded.select(key, F.col(pos).alias("k_pos"), F.col(vector).alias("_k"))
     pairs = q.join(k, key).where(F.col("k_pos") <= F.col("q_pos"))
-    score = dot(F.col("_q"), F.col("_k")) / F.sqrt(F.size("_q").cast("double"))
+    score = dot(F.col("_q"), F.col("_k"), width) / F.lit(float(width) ** 0.5)
     per_query = Window.partitionBy(key, "q_pos")
     scored = pairs.select(key, "q_pos", "k_pos", score.alias("_s"))
     shifted = scored.withColumn("_e", F.exp(F.col("_s") - F.max("_s").over(per_query)))

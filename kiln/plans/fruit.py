@@ -22,6 +22,7 @@ from kiln.operators.images import (
     normalize_channels,
     split_valid_images,
 )
+from kiln.operators.image_networks import read_weights, score_images, seeded_weights, weights_frame
 from kiln.operators.relational import top_k
 from kiln.operators.splits import split_stratified
 from kiln.operators.stats import class_counts, class_weights
@@ -127,6 +128,28 @@ def fruit_weighted_cross_entropy(spark: SparkSession, base_dir: str) -> DataFram
          / (F.count(F.lit(1)) * F.lit(N_CLASSES))).alias("loss"))
 
 
+def fruit_cnn_scoring(spark: SparkSession, base_dir: str, out: str | None = None,
+                      weights_path: str | None = None) -> DataFrame:
+    """Score every valid 28 x 28 x 3 image with the pooled network.
+
+    ``weights_path`` names a weights table ``(name, shape, values)`` of a
+    trained network.  Without one, seeded untrained weights are written to
+    the output folder first and used, which exercises the scoring path but
+    says nothing about model quality.
+    """
+    target = output_dir(spark, "fruit_cnn_scoring", out)
+    if weights_path is None:
+        weights_path = f"{target}/weights"
+        weights_frame(spark, seeded_weights(N_CLASSES, seed=0)).write.mode("errorifexists").parquet(
+            weights_path)
+    weights = read_weights(spark.read.parquet(weights_path))
+    chw = to_chw(valid_images(spark, base_dir)).where(
+        (F.col("height") == SIDE) & (F.col("width") == SIDE) & (F.col("channels") == CHANNELS))
+    scores = score_images(chw, weights, SIDE, CHANNELS)
+    scores.write.mode("errorifexists").parquet(f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
 # --- reference SQL ---------------------------------------------------------
 
 _VALID = """

@@ -118,7 +118,7 @@ def quote_position_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quote_attention_first_layer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return causal_attention(quote_position_embedding(spark, base_dir), "quote_id")
+    return causal_attention(quote_position_embedding(spark, base_dir), "quote_id", EMBED_DIM)
 
 
 def quote_decode_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,3 +74,32 @@ def test_fruit_queries_on_odd_rows(spark, sf_odd):
     assert normalized.count() == valid.count()
     feats = fruit.fruit_conv_features(spark, sf_odd).collect()
     assert all(len(r.features) == 196 for r in feats)
+
+
+def test_conv2d_multichannel_strided_matches_brute_force():
+    from kiln.operators.images import conv2d
+
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(2, 3, 9, 9))
+    k = rng.normal(size=(4, 3, 4, 4))
+    got = conv2d(x, k, stride=2, pad=1)
+    side = (9 + 2 - 4) // 2 + 1
+    assert got.shape == (2, 4, side, side)
+    padded = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
+    for b in range(2):
+        for o in range(4):
+            for y in range(side):
+                for xx in range(side):
+                    want = (padded[b, :, 2 * y:2 * y + 4, 2 * xx:2 * xx + 4] * k[o]).sum()
+                    assert abs(got[b, o, y, xx] - want) < 1e-9
+
+
+def test_cnn_scores_reload_the_same(spark, sf_odd, scratch_dir):
+    first = fruit.fruit_cnn_scoring(spark, sf_odd, out=f"{scratch_dir}/a")
+    again = fruit.fruit_cnn_scoring(spark, sf_odd, out=f"{scratch_dir}/b", weights_path=f"{scratch_dir}/a/weights")
+    a = {r.image_id: (r.prediction, r.probs) for r in first.collect()}
+    b = {r.image_id: (r.prediction, r.probs) for r in again.collect()}
+    assert a.keys() == b.keys() and a
+    for key in a:
+        assert a[key][0] == b[key][0]
+        assert abs(sum(a[key][1]) - 1.0) < 1e-9 and len(a[key][1]) == fruit.N_CLASSES
