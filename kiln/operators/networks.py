@@ -281,9 +281,3 @@ def evaluate_table_network(rows: DataFrame, spec: NetSpec, flat: np.ndarray, los
     correct = sum(r.n for r in got if r.label == r.prediction)
     return (sum(r.s for r in got) / n if n else None), int(n), int(correct), \
         [(int(r.label), int(r.prediction), int(r.n)) for r in got]
-
-
-def weights_table(spark, params: dict[str, np.ndarray]) -> DataFrame:
-    """``(name, shape, values)``: one row per weight array."""
-    rows = [(k, list(v.shape), v.reshape(-1).tolist()) for k, v in params.items()]
-    return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")

@@ -1,0 +1,144 @@
+"""Scoring token sequences with a causal next-token model.
+
+The model: token embeddings plus sinusoidal position vectors, a stack of
+single-head causal attention layers (query, key and value projections, a
+softmax over earlier keys, residual and layer norm, then a rectified
+feed-forward block with residual and layer norm), a final linear layer, and
+scores against the token embeddings themselves (tied output weights).
+
+Scoring emits, per position, the most likely next token and the probability
+of the true next token only; the position x vocabulary score matrix never
+leaves a task and is built a chunk of positions at a time.  Sequences of one
+length are scored together, so each layer is a few batched matrix products.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+LN_EPS = 1e-5
+VOCAB_CHUNK = 1024
+
+
+def layer_names(layers: int) -> list[str]:
+    names = []
+    for i in range(layers):
+        names += [f"l{i}_{p}" for p in ("wq", "bq", "wk", "bk", "wv", "bv", "w1", "b1", "w2", "b2",
+                                        "ln1_g", "ln1_b", "ln2_g", "ln2_b")]
+    return names
+
+
+def seeded_weights(vocab: int, width: int, layers: int, seed: int) -> dict[str, np.ndarray]:
+    """Untrained weights: N(0, 1) embeddings, linear layers uniform within
+    1 / sqrt(width), unit layer norms."""
+    rng = np.random.default_rng(seed)
+    bound = 1.0 / math.sqrt(width)
+    w = {"emb": rng.normal(0.0, 1.0, size=(vocab, width))}
+    for name in layer_names(layers) + ["fc_w", "fc_b"]:
+        tail = name.rsplit("_", 1)[-1]
+        if tail in ("g",):
+            w[name] = np.ones(width)
+        elif name.endswith("ln1_b") or name.endswith("ln2_b"):
+            w[name] = np.zeros(width)
+        elif tail.startswith("b"):
+            w[name] = rng.uniform(-bound, bound, size=width)
+        else:
+            w[name] = rng.uniform(-bound, bound, size=(width, width))
+    return w
+
+
+def positions(length: int, width: int) -> np.ndarray:
+    pos = np.arange(length)[:, None]
+    div = np.exp(np.arange(0, width, 2) * (-math.log(10000.0) / width))
+    pe = np.zeros((length, width))
+    pe[:, 0::2] = np.sin(pos * div)
+    pe[:, 1::2] = np.cos(pos * div)
+    return pe
+
+
+def _layer_norm(x: np.ndarray, g: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mu = x.mean(axis=-1, keepdims=True)
+    var = x.var(axis=-1, keepdims=True)
+    return g * (x - mu) / np.sqrt(var + LN_EPS) + b
+
+
+def encode(tokens: np.ndarray, w: dict[str, np.ndarray], layers: int) -> np.ndarray:
+    """Hidden states (B, L, width) of a batch of equal-length sequences."""
+    width = w["emb"].shape[1]
+    b, length = tokens.shape
+    z = w["emb"][tokens] + positions(length, width)[None]
+    mask = np.tril(np.ones((length, length), dtype=bool))
+    for i in range(layers):
+        p = f"l{i}_"
+        q = z @ w[p + "wq"] + w[p + "bq"]
+        k = z @ w[p + "wk"] + w[p + "bk"]
+        v = z @ w[p + "wv"] + w[p + "bv"]
+        s = q @ k.transpose(0, 2, 1) / math.sqrt(width)
+        s = np.where(mask[None], s, -np.inf)
+        s -= s.max(axis=-1, keepdims=True)
+        a = np.exp(s)
+        a /= a.sum(axis=-1, keepdims=True)
+        z = _layer_norm(z + a @ v, w[p + "ln1_g"], w[p + "ln1_b"])
+        mid = np.maximum(z @ w[p + "w1"] + w[p + "b1"], 0.0) @ w[p + "w2"] + w[p + "b2"]
+        z = _layer_norm(z + mid, w[p + "ln2_g"], w[p + "ln2_b"])
+    return z @ w["fc_w"] + w["fc_b"]
+
+
+def next_token_scores(hidden: np.ndarray, targets: np.ndarray, emb: np.ndarray):
+    """Argmax token and probability of ``targets`` for hidden states (N, width).
+
+    The vocabulary product runs in single precision, a chunk of positions at
+    a time; the softmax over each chunk is taken in double precision.
+    """
+    best = np.empty(len(hidden), dtype=np.int64)
+    prob = np.empty(len(hidden))
+    table = np.ascontiguousarray(emb.T, dtype=np.float32)
+    hidden = hidden.astype(np.float32)
+    for lo in range(0, len(hidden), VOCAB_CHUNK):
+        h = hidden[lo:lo + VOCAB_CHUNK]
+        logits = (h @ table).astype(np.float64)
+        logits -= logits.max(axis=1, keepdims=True)
+        e = np.exp(logits)
+        total = e.sum(axis=1)
+        best[lo:lo + len(h)] = logits.argmax(axis=1)
+        prob[lo:lo + len(h)] = e[np.arange(len(h)), targets[lo:lo + len(h)]] / total
+    return best, prob
+
+
+def _scores_schema(key: str) -> T.StructType:
+    return T.StructType([
+        T.StructField(key, T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("target", T.LongType()),
+        T.StructField("predicted", T.LongType()),
+        T.StructField("target_prob", T.DoubleType()),
+    ])
+
+
+def score_sequences(pairs: DataFrame, weights: dict[str, np.ndarray], layers: int,
+                    key: str = "quote_id") -> DataFrame:
+    """One row per input position: the predicted next token and the target's probability."""
+    shared = pairs.sparkSession.sparkContext.broadcast(weights)
+
+    def score(batches):
+        weights = shared.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            lengths = pdf["x"].map(len)
+            for length, group in pdf.groupby(lengths):
+                tokens = np.stack([np.asarray(a, dtype=np.int64) for a in group["x"]])
+                targets = np.stack([np.asarray(a, dtype=np.int64) for a in group["y"]]).reshape(-1)
+                hidden = encode(tokens, weights, layers).reshape(-1, weights["emb"].shape[1])
+                best, prob = next_token_scores(hidden, targets, weights["emb"])
+                yield pd.DataFrame({
+                    key: np.repeat(group[key].to_numpy(), length),
+                    "pos": np.tile(np.arange(length, dtype=np.int32), len(group)),
+                    "target": targets, "predicted": best, "target_prob": prob})
+
+    return pairs.select(key, "x", "y").mapInPandas(score, _scores_schema(key))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.features import apply_codes, code_dictionary, standardize
-from kiln.operators.networks import NetSpec, Optimizer, train_table_network, weights_table
+from kiln.operators.networks import NetSpec, Optimizer, train_table_network
 from kiln.operators.splits import split_random
 from kiln.plans.cars import CATEGORIES, EMBED_WIDTH, N_OWNER, feature_vectors, kept_offers, owner_split
 from kiln.session import output_dir
+from kiln.sources.weights import weights_table
 
 EPOCHS, BATCH_SIZE, SEED = 10, 16, 0
 OWNER_CATEGORIES = ["brand", "fuel", "seller_type"]

@@ -22,12 +22,13 @@ from kiln.operators.images import (
     normalize_channels,
     split_valid_images,
 )
-from kiln.operators.image_networks import read_weights, score_images, seeded_weights, weights_frame
+from kiln.operators.image_networks import score_images, seeded_weights
 from kiln.operators.relational import top_k
 from kiln.operators.splits import split_stratified
 from kiln.operators.stats import class_counts, class_weights
 from kiln.session import output_dir
 from kiln.sources.tables import read_table
+from kiln.sources.weights import read_weights, weights_table
 
 N_CLASSES = 67
 SIDE, CHANNELS = 28, 3
@@ -140,7 +141,7 @@ def fruit_cnn_scoring(spark: SparkSession, base_dir: str, out: str | None = None
     target = output_dir(spark, "fruit_cnn_scoring", out)
     if weights_path is None:
         weights_path = f"{target}/weights"
-        weights_frame(spark, seeded_weights(N_CLASSES, seed=0)).write.mode("errorifexists").parquet(
+        weights_table(spark, seeded_weights(N_CLASSES, seed=0)).write.mode("errorifexists").parquet(
             weights_path)
     weights = read_weights(spark.read.parquet(weights_path))
     chw = to_chw(valid_images(spark, base_dir)).where(

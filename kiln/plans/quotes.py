@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.relational import head_rows
+from kiln.operators.sequence_networks import score_sequences, seeded_weights
 from kiln.operators.sequences import (
     causal_attention,
     long_form,
@@ -24,6 +25,7 @@ from kiln.operators.sequences import (
 from kiln.operators.splits import assign_batches, split_random
 from kiln.session import output_dir
 from kiln.sources.tables import read_table
+from kiln.sources.weights import read_weights, weights_table
 
 MIN_TOKENS = 2
 EMBED_DIM = 8
@@ -31,6 +33,8 @@ EMBED_DIM = 8
 STAND_IN_MODULUS = 17
 BATCH_SIZE, BATCH_EPOCHS, SEED = 128, (0, 1, 2), 0
 FIRST_ROWS = 600
+# The sequence model: width 64, eight causal attention layers.
+MODEL_WIDTH, MODEL_LAYERS = 64, 8
 LOG_EPS = 1e-8
 
 
@@ -156,6 +160,27 @@ def quote_token_cross_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg((F.col("target") == top).cast("double")).alias("accuracy"))
 
 
+def quote_next_token_scoring(spark: SparkSession, base_dir: str, out: str | None = None,
+                             weights_path: str | None = None) -> DataFrame:
+    """Score every position of every valid quote: predicted next token and the
+    probability of the true one.
+
+    ``weights_path`` names a weights table of a trained model.  Without one,
+    seeded untrained weights sized to the vocabulary are written to the output
+    folder first and used; they exercise the scoring path only.
+    """
+    target = output_dir(spark, "quote_next_token_scoring", out)
+    if weights_path is None:
+        weights_path = f"{target}/weights"
+        size = read_table(spark, base_dir, "vocabulary").agg(F.max("token_id")).first()[0] + 1
+        weights_table(spark, seeded_weights(int(size), MODEL_WIDTH, MODEL_LAYERS, seed=0)).write.mode(
+            "errorifexists").parquet(weights_path)
+    weights = read_weights(spark.read.parquet(weights_path))
+    scores = score_sequences(next_token_pairs(valid_quotes(spark, base_dir)), weights, MODEL_LAYERS)
+    scores.write.mode("errorifexists").parquet(f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
 # --- reference SQL ---------------------------------------------------------
 
 _VALID = """

@@ -1,0 +1,23 @@
+"""Model weights stored as a table: one row per weight array.
+
+``(name, shape, values)`` rows are written by training jobs and read by
+scoring jobs.  The table's size follows the model, never the data, so a
+scoring job may read it whole and hand it to every task.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMA = "name string, shape array<int>, values array<double>"
+
+
+def weights_table(spark: SparkSession, params: dict[str, np.ndarray]) -> DataFrame:
+    rows = [(k, list(v.shape), np.asarray(v, dtype=np.float64).reshape(-1).tolist())
+            for k, v in params.items()]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def read_weights(table: DataFrame) -> dict[str, np.ndarray]:
+    return {r.name: np.asarray(r["values"], dtype=np.float64).reshape(r.shape) for r in table.collect()}
