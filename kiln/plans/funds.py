@@ -62,8 +62,19 @@ def clean_prices(raw: DataFrame) -> DataFrame:
     return valid.dropDuplicates(KEY)
 
 
-def load_clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_prices(read_table(spark, base_dir, "fund_prices"))
+def load_clean_prices(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
+    """Clean prices, optionally only those dated within [start, end].
+
+    A valid date text is exactly ``yyyy-MM-dd``, whose text order is date
+    order, so the window is also applied to the raw text: that comparison
+    reaches the Parquet scan, which skips row groups outside the window.
+    """
+    raw = read_table(spark, base_dir, "fund_prices")
+    if start is not None and end is not None:
+        raw = raw.where(F.col("price_date").between(start.isoformat(), end.isoformat()))
+        return in_window(clean_prices(raw), start, end)
+    return clean_prices(raw)
 
 
 def in_window(df: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
@@ -107,11 +118,11 @@ def fund_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fund_top_volatile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_volatile(in_window(load_clean_prices(spark, base_dir)))
+    return top_volatile(load_clean_prices(spark, base_dir, WINDOW_START, WINDOW_END))
 
 
 def fund_top_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    window = in_window(load_clean_prices(spark, base_dir))
+    window = load_clean_prices(spark, base_dir, WINDOW_START, WINDOW_END)
     ranks = top_volatile(window).select("rank", "fund_symbol")
     # At most ten rows: every task holds a copy.
     return window.join(F.broadcast(ranks), "fund_symbol").select(
@@ -121,7 +132,7 @@ def fund_top_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def fund_volatility_screen(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Write the scaled screen as a headed CSV folder and return what was written."""
     target = output_dir(spark, "fund_volatility_screen", out)
-    screen = volatility_screen(load_clean_prices(spark, base_dir))
+    screen = volatility_screen(load_clean_prices(spark, base_dir, WINDOW_START, WINDOW_END))
     sink_csv(screen.select(*[f.name for f in PRICE_TABLE.fields]), target)
     return read_csv_output(spark, target, PRICE_TABLE)
 
