@@ -90,3 +90,170 @@ def score_images(chw_images: DataFrame, weights: dict[str, np.ndarray], side: in
                                 "probs": list(probs)})
 
     return chw_images.select("image_id", "label", "chw").mapInPandas(score, SCORES)
+
+
+# --- the strided network and its training ---------------------------------
+
+# (name, shape, stride) of the strided network's convolutions, all padded by 1.
+STRIDED_CONVS = [("k1", (5, 3, 3, 3), 1), ("k2", (5, 5, 4, 4), 2), ("k3", (10, 5, 4, 4), 2)]
+STRIDED_FEATURES = 10 * 7 * 7
+
+
+def strided_seeded_weights(n_classes: int, seed: int) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    w = {}
+    for name, shape, _ in STRIDED_CONVS:
+        w[name] = rng.uniform(-1, 1, size=shape) / math.sqrt(int(np.prod(shape[1:])))
+    bound = 1.0 / math.sqrt(STRIDED_FEATURES)
+    w["fc_w"] = rng.uniform(-bound, bound, size=(n_classes, STRIDED_FEATURES))
+    w["fc_b"] = rng.uniform(-bound, bound, size=n_classes)
+    return w
+
+
+def conv2d_backward(x: np.ndarray, kernel: np.ndarray, grad: np.ndarray, stride: int, pad: int):
+    """Gradients of :func:`conv2d` with respect to its input and its kernel."""
+    b, c, h, w = x.shape
+    _, _, k, _ = kernel.shape
+    _, _, oh, ow = grad.shape
+    padded = np.zeros((b, c, h + 2 * pad, w + 2 * pad))
+    padded[:, :, pad:pad + h, pad:pad + w] = x
+    dpad = np.zeros_like(padded)
+    dk = np.zeros_like(kernel)
+    for i in range(k):
+        for j in range(k):
+            rows = slice(i, i + stride * (oh - 1) + 1, stride)
+            cols = slice(j, j + stride * (ow - 1) + 1, stride)
+            dk[:, :, i, j] = np.einsum("bohw,bchw->oc", grad, padded[:, :, rows, cols])
+            dpad[:, :, rows, cols] += np.einsum("bohw,oc->bchw", grad, kernel[:, :, i, j])
+    return dpad[:, :, pad:pad + h, pad:pad + w], dk
+
+
+def strided_forward(x: np.ndarray, w: dict[str, np.ndarray]):
+    """Class probabilities of a batch (B, 3, 28, 28) and the activations for backward."""
+    acts = [x]
+    h = x
+    for name, _, stride in STRIDED_CONVS:
+        h = np.maximum(conv2d(h, w[name], stride, 1), 0.0)
+        acts.append(h)
+    flat = h.reshape(x.shape[0], -1)
+    logits = flat @ w["fc_w"].T + w["fc_b"]
+    logits -= logits.max(axis=1, keepdims=True)
+    p = np.exp(logits)
+    return p / p.sum(axis=1, keepdims=True), acts
+
+
+def weighted_cross_entropy(p: np.ndarray, label: np.ndarray, weight: np.ndarray, eps: float = 1e-8):
+    """-sum(w * ln(p_label + eps)) / (B * K) and its gradient with respect to the logits."""
+    b, k = p.shape
+    rows = np.arange(b)
+    pl = p[rows, label]
+    loss = float(-(weight * np.log(pl + eps)).sum() / (b * k))
+    onehot = np.zeros_like(p)
+    onehot[rows, label] = 1.0
+    scale = (-weight / (b * k) * pl / (pl + eps))[:, None]
+    return loss, scale * (onehot - p)
+
+
+def strided_backward(acts, w: dict[str, np.ndarray], dlogits: np.ndarray) -> dict[str, np.ndarray]:
+    b = dlogits.shape[0]
+    flat = acts[-1].reshape(b, -1)
+    grads = {"fc_w": dlogits.T @ flat, "fc_b": dlogits.sum(axis=0)}
+    g = (dlogits @ w["fc_w"]).reshape(acts[-1].shape)
+    for idx in reversed(range(len(STRIDED_CONVS))):
+        name, _, stride = STRIDED_CONVS[idx]
+        g = g * (acts[idx + 1] > 0)
+        g, grads[name] = conv2d_backward(acts[idx], w[name], g, stride, 1)
+    return grads
+
+
+_EPOCH_OUT = T.StructType([
+    T.StructField("shard", T.IntegerType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("loss_sum", T.DoubleType()), T.StructField("correct", T.LongType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
+
+def train_strided_network(train: DataFrame, test: DataFrame, class_weight: dict[int, float],
+                          n_classes: int, *, epochs: int, batch_size: int, rate: float, seed: int,
+                          rows_per_shard: int = 5_000, side: int = 28, channels: int = 3):
+    """Data-parallel Adam training of the strided network on ``image_id, label, chw`` rows.
+
+    Per epoch every shard of whole batches trains from the current weights;
+    the shards' weights are averaged by row count.  Returns per-epoch
+    ``(epoch, stage, loss, accuracy, n_rows)`` rows and the final weights.
+    """
+    from kiln.operators.networks import Optimizer
+    from kiln.operators.splits import assign_batches
+    from kiln.session import materialize
+    from pyspark.sql import functions as F
+
+    train, test = materialize(train), materialize(test)
+    shards = max(1, math.ceil(train.count() / rows_per_shard))
+    names = [n for n, _, _ in STRIDED_CONVS] + ["fc_w", "fc_b"]
+    weights = strided_seeded_weights(n_classes, seed)
+    shapes = {n: weights[n].shape for n in names}
+
+    def flatten(p):
+        return np.concatenate([p[n].reshape(-1) for n in names])
+
+    def unflatten(flat):
+        out, at = {}, 0
+        for n in names:
+            size = int(np.prod(shapes[n]))
+            out[n] = flat[at:at + size].reshape(shapes[n])
+            at += size
+        return out
+
+    cw = np.zeros(n_classes)
+    for c, v in class_weight.items():
+        cw[c] = v
+
+    def images(pdf):
+        return np.stack([np.asarray(a, dtype=np.float64) for a in pdf["chw"]]).reshape(-1, channels, side, side)
+
+    def grads_of(params, batch):
+        p, acts = strided_forward(batch["x"], params)
+        batch["loss"], dlogits = weighted_cross_entropy(p, batch["y"], cw[batch["y"]])
+        batch["correct"] = int((p.argmax(axis=1) == batch["y"]).sum())
+        return strided_backward(acts, params, dlogits)
+
+    def trainer(start):
+        def run(pdf):
+            batches = [{"x": images(part), "y": part["label"].to_numpy(np.int64), "n": len(part)}
+                       for _, part in pdf.sort_values(["batch_id", "image_id"]).groupby("batch_id")]
+            params = Optimizer("adam", rate).run(unflatten(start.copy()), grads_of, batches)
+            return pd.DataFrame([{"shard": int(pdf["shard"].iloc[0]), "n_rows": len(pdf),
+                                  "loss_sum": float(sum(b["loss"] * b["n"] for b in batches)),
+                                  "correct": int(sum(b["correct"] for b in batches)),
+                                  "weights": flatten(params).tolist()}])
+        return run
+
+    def evaluator(flat):
+        def run(batches):
+            params = unflatten(flat)
+            for pdf in batches:
+                if len(pdf):
+                    y = pdf["label"].to_numpy(np.int64)
+                    p, _ = strided_forward(images(pdf), params)
+                    loss, _ = weighted_cross_entropy(p, y, cw[y])
+                    yield pd.DataFrame([{"n": len(pdf), "loss_sum": loss * len(pdf),
+                                         "correct": int((p.argmax(axis=1) == y).sum())}])
+        return run
+
+    flat = flatten(weights)
+    metrics = []
+    for epoch in range(epochs):
+        assigned = assign_batches(train, "image_id", batch_size, [epoch], seed=seed, drop_singleton=True)
+        rows = train.join(assigned.select("image_id", "batch_id"), "image_id").withColumn(
+            "shard", (F.col("batch_id") % shards).cast("int"))
+        per_shard = materialize(rows.groupBy("shard").applyInPandas(trainer(flat), _EPOCH_OUT))
+        avg = (per_shard.select("n_rows", F.posexplode("weights").alias("i", "w")).groupBy("i")
+               .agg((F.sum(F.col("w") * F.col("n_rows")) / F.sum("n_rows")).alias("w")).orderBy("i").collect())
+        flat = np.array([r.w for r in avg])
+        t = per_shard.agg(F.sum("n_rows").alias("n"), F.sum("loss_sum").alias("s"),
+                          F.sum("correct").alias("c")).first()
+        metrics.append((epoch, "train", t.s / t.n, t.c / t.n, int(t.n)))
+        e = test.mapInPandas(evaluator(flat), "n long, loss_sum double, correct long").agg(
+            F.sum("n").alias("n"), F.sum("loss_sum").alias("s"), F.sum("correct").alias("c")).first()
+        metrics.append((epoch, "test", e.s / e.n if e.n else None, e.c / e.n if e.n else None, int(e.n or 0)))
+    return metrics, unflatten(flat)
