@@ -142,3 +142,209 @@ def score_sequences(pairs: DataFrame, weights: dict[str, np.ndarray], layers: in
                     "target": targets, "predicted": best, "target_prob": prob})
 
     return pairs.select(key, "x", "y").mapInPandas(score, _scores_schema(key))
+
+
+# --- training ---------------------------------------------------------------
+
+
+def _ln_forward(x, g, b):
+    mu = x.mean(axis=-1, keepdims=True)
+    xc = x - mu
+    inv = 1.0 / np.sqrt((xc * xc).mean(axis=-1, keepdims=True) + LN_EPS)
+    xh = xc * inv
+    return g * xh + b, (xh, inv)
+
+
+def _ln_backward(dy, g, cache):
+    xh, inv = cache
+    dxh = dy * g
+    d = xh.shape[-1]
+    dx = inv / d * (d * dxh - dxh.sum(axis=-1, keepdims=True) - xh * (dxh * xh).sum(axis=-1, keepdims=True))
+    return dx, (dy * xh).reshape(-1, d).sum(axis=0), dy.reshape(-1, d).sum(axis=0)
+
+
+def loss_and_grads(tokens: np.ndarray, targets: np.ndarray, token_weight: np.ndarray,
+                   w: dict[str, np.ndarray], layers: int, n_total: int, eps: float = 1e-8):
+    """Weighted next-token loss of one group of equal-length sequences and its gradients.
+
+    The loss of a token is -w[target] * ln(p_target + eps); it is divided by
+    ``n_total``, the token count of the whole batch the group belongs to.
+    Returns the summed loss, the number of correct argmax predictions and
+    the gradients.
+    """
+    width = w["emb"].shape[1]
+    b, length = tokens.shape
+    scale = 1.0 / math.sqrt(width)
+    mask = np.tril(np.ones((length, length), dtype=bool))
+    z = w["emb"][tokens] + positions(length, width)[None]
+    caches = []
+    for i in range(layers):
+        p = f"l{i}_"
+        q = z @ w[p + "wq"] + w[p + "bq"]
+        k = z @ w[p + "wk"] + w[p + "bk"]
+        v = z @ w[p + "wv"] + w[p + "bv"]
+        s = np.where(mask[None], q @ k.transpose(0, 2, 1) * scale, -np.inf)
+        s -= s.max(axis=-1, keepdims=True)
+        a = np.exp(s)
+        a /= a.sum(axis=-1, keepdims=True)
+        z1, ln1 = _ln_forward(z + a @ v, w[p + "ln1_g"], w[p + "ln1_b"])
+        hpre = z1 @ w[p + "w1"] + w[p + "b1"]
+        h = np.maximum(hpre, 0.0)
+        z2, ln2 = _ln_forward(z1 + h @ w[p + "w2"] + w[p + "b2"], w[p + "ln2_g"], w[p + "ln2_b"])
+        caches.append((z, q, k, v, a, z1, ln1, hpre, h, ln2))
+        z = z2
+    y = z @ w["fc_w"] + w["fc_b"]
+    flat_y = y.reshape(-1, width)
+    logits = flat_y @ w["emb"].T
+    logits -= logits.max(axis=1, keepdims=True)
+    probs = np.exp(logits)
+    probs /= probs.sum(axis=1, keepdims=True)
+    t = targets.reshape(-1)
+    rows = np.arange(len(t))
+    pt = probs[rows, t]
+    wt = token_weight[t]
+    loss = float(-(wt * np.log(pt + eps)).sum())
+    correct = int((probs.argmax(axis=1) == t).sum())
+    c = (-wt / n_total * pt / (pt + eps))[:, None]
+    dlogits = c * (-probs)
+    dlogits[rows, t] += c[:, 0]
+    grads = {k2: np.zeros_like(v2) for k2, v2 in w.items()}
+    grads["emb"] += dlogits.T @ flat_y
+    dy = (dlogits @ w["emb"]).reshape(b, length, width)
+    grads["fc_w"] += z.reshape(-1, width).T @ dy.reshape(-1, width)
+    grads["fc_b"] += dy.reshape(-1, width).sum(axis=0)
+    dz = dy @ w["fc_w"].T
+    for i in reversed(range(layers)):
+        p = f"l{i}_"
+        z_in, q, k, v, a, z1, ln1, hpre, h, ln2 = caches[i]
+        dr, grads[p + "ln2_g"], grads[p + "ln2_b"] = _ln_backward(dz, w[p + "ln2_g"], ln2)
+        dh = dr @ w[p + "w2"].T
+        grads[p + "w2"] += h.reshape(-1, width).T @ dr.reshape(-1, width)
+        grads[p + "b2"] += dr.reshape(-1, width).sum(axis=0)
+        dhpre = dh * (hpre > 0)
+        grads[p + "w1"] += z1.reshape(-1, width).T @ dhpre.reshape(-1, width)
+        grads[p + "b1"] += dhpre.reshape(-1, width).sum(axis=0)
+        dz1 = dr + dhpre @ w[p + "w1"].T
+        du, grads[p + "ln1_g"], grads[p + "ln1_b"] = _ln_backward(dz1, w[p + "ln1_g"], ln1)
+        da = du @ v.transpose(0, 2, 1)
+        dv = a.transpose(0, 2, 1) @ du
+        ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) * scale
+        dq = ds @ k
+        dk = ds.transpose(0, 2, 1) @ q
+        zf = z_in.reshape(-1, width)
+        for name, g in (("q", dq), ("k", dk), ("v", dv)):
+            grads[p + "w" + name] += zf.T @ g.reshape(-1, width)
+            grads[p + "b" + name] += g.reshape(-1, width).sum(axis=0)
+        dz = du + dq @ w[p + "wq"].T + dk @ w[p + "wk"].T + dv @ w[p + "wv"].T
+    np.add.at(grads["emb"], tokens.reshape(-1), dz.reshape(-1, width))
+    return loss, correct, grads
+
+
+_SHARD_OUT = T.StructType([
+    T.StructField("shard", T.IntegerType()), T.StructField("n_tokens", T.LongType()),
+    T.StructField("loss_sum", T.DoubleType()), T.StructField("correct", T.LongType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+])
+
+
+def train_sequence_model(train: DataFrame, test: DataFrame, token_weight: np.ndarray, vocab: int,
+                         width: int, layers: int, *, epochs: int, batch_size: int, rate: float,
+                         seed: int, on_epoch=None, rows_per_shard: int = 2_000, key: str = "quote_id"):
+    """Data-parallel Adam training on ``key, x, y`` rows, parameter averaging per epoch.
+
+    Each shard holds whole batches of at most ``rows_per_shard`` sequences in
+    total and trains them in order from the broadcast weights.  After each
+    epoch ``on_epoch(epoch, test_loss, weights)`` is called.  Returns per-epoch
+    ``(epoch, stage, loss, accuracy, n_tokens)`` rows.
+    """
+    from pyspark.sql import functions as F
+
+    from kiln.operators.networks import Optimizer
+    from kiln.operators.splits import assign_batches
+    from kiln.session import materialize
+
+    spark = train.sparkSession
+    train, test = materialize(train), materialize(test)
+    shards = max(1, math.ceil(train.count() / rows_per_shard))
+    weights = seeded_weights(vocab, width, layers, seed)
+    names = list(weights)
+    shapes = {n: weights[n].shape for n in names}
+
+    def flatten(p):
+        return np.concatenate([p[n].reshape(-1) for n in names])
+
+    def unflatten(flat):
+        out, at = {}, 0
+        for n in names:
+            size = int(np.prod(shapes[n]))
+            out[n] = np.array(flat[at:at + size]).reshape(shapes[n])
+            at += size
+        return out
+
+    def grads_of(params, batch):
+        total = {n: np.zeros(shapes[n]) for n in names}
+        batch["loss"], batch["correct"] = 0.0, 0
+        for tokens, targets in batch["groups"]:
+            loss, correct, grads = loss_and_grads(tokens, targets, token_weight, params, layers,
+                                                  batch["n_tokens"])
+            batch["loss"] += loss
+            batch["correct"] += correct
+            for n in names:
+                total[n] += grads[n]
+        return total
+
+    def groups(pdf):
+        out = []
+        for _, g in pdf.groupby(pdf["x"].map(len)):
+            out.append((np.stack([np.asarray(a, dtype=np.int64) for a in g["x"]]),
+                        np.stack([np.asarray(a, dtype=np.int64) for a in g["y"]])))
+        return out
+
+    def trainer(shared):
+        def run(pdf):
+            batches = []
+            for _, part in pdf.sort_values(["batch_id", key]).groupby("batch_id"):
+                batches.append({"groups": groups(part), "n_tokens": int(part["x"].map(len).sum())})
+            params = Optimizer("adam", rate).run(unflatten(shared.value), grads_of, batches)
+            return pd.DataFrame([{"shard": int(pdf["shard"].iloc[0]),
+                                  "n_tokens": int(sum(b["n_tokens"] for b in batches)),
+                                  "loss_sum": float(sum(b["loss"] for b in batches)),
+                                  "correct": int(sum(b["correct"] for b in batches)),
+                                  "weights": flatten(params).tolist()}])
+        return run
+
+    def evaluator(shared):
+        def run(batches):
+            params = unflatten(shared.value)
+            for pdf in batches:
+                for tokens, targets in groups(pdf) if len(pdf) else []:
+                    hidden = encode(tokens, params, layers).reshape(-1, width)
+                    best, prob = next_token_scores(hidden, targets.reshape(-1), params["emb"])
+                    t = targets.reshape(-1)
+                    yield pd.DataFrame([{"n": len(t), "loss_sum": float(-(token_weight[t] * np.log(prob + 1e-8)).sum()),
+                                         "correct": int((best == t).sum())}])
+        return run
+
+    flat = flatten(weights)
+    metrics = []
+    for epoch in range(epochs):
+        shared = spark.sparkContext.broadcast(flat)
+        assigned = assign_batches(train, key, batch_size, [epoch], seed=seed)
+        rows = train.join(assigned.select(key, "batch_id"), key).withColumn(
+            "shard", (F.col("batch_id") % shards).cast("int"))
+        per_shard = materialize(rows.groupBy("shard").applyInPandas(trainer(shared), _SHARD_OUT))
+        avg = (per_shard.select("n_tokens", F.posexplode("weights").alias("i", "w")).groupBy("i")
+               .agg((F.sum(F.col("w") * F.col("n_tokens")) / F.sum("n_tokens")).alias("w"))
+               .orderBy("i").collect())
+        flat = np.array([r.w for r in avg])
+        t = per_shard.agg(F.sum("n_tokens").alias("n"), F.sum("loss_sum").alias("s"),
+                          F.sum("correct").alias("c")).first()
+        metrics.append((epoch, "train", t.s / t.n, t.c / t.n, int(t.n)))
+        shared = spark.sparkContext.broadcast(flat)
+        e = test.mapInPandas(evaluator(shared), "n long, loss_sum double, correct long").agg(
+            F.sum("n").alias("n"), F.sum("loss_sum").alias("s"), F.sum("correct").alias("c")).first()
+        test_loss = e.s / e.n if e.n else None
+        metrics.append((epoch, "test", test_loss, e.c / e.n if e.n else None, int(e.n or 0)))
+        if on_epoch is not None:
+            on_epoch(epoch, test_loss, unflatten(flat))
+    return metrics
