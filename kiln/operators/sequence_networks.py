@@ -71,7 +71,7 @@ def encode(tokens: np.ndarray, w: dict[str, np.ndarray], layers: int) -> np.ndar
     """Hidden states (B, L, width) of a batch of equal-length sequences."""
     width = w["emb"].shape[1]
     b, length = tokens.shape
-    z = w["emb"][tokens] + positions(length, width)[None]
+    z = w["emb"][tokens] + positions(length, width)[None].astype(w["emb"].dtype)
     mask = np.tril(np.ones((length, length), dtype=bool))
     for i in range(layers):
         p = f"l{i}_"
@@ -92,8 +92,8 @@ def encode(tokens: np.ndarray, w: dict[str, np.ndarray], layers: int) -> np.ndar
 def next_token_scores(hidden: np.ndarray, targets: np.ndarray, emb: np.ndarray):
     """Argmax token and probability of ``targets`` for hidden states (N, width).
 
-    The vocabulary product runs in single precision, a chunk of positions at
-    a time; the softmax over each chunk is taken in double precision.
+    The vocabulary product and exponentials run in single precision, a chunk
+    of positions at a time; each normalizer is summed in double precision.
     """
     best = np.empty(len(hidden), dtype=np.int64)
     prob = np.empty(len(hidden))
@@ -101,12 +101,12 @@ def next_token_scores(hidden: np.ndarray, targets: np.ndarray, emb: np.ndarray):
     hidden = hidden.astype(np.float32)
     for lo in range(0, len(hidden), VOCAB_CHUNK):
         h = hidden[lo:lo + VOCAB_CHUNK]
-        logits = (h @ table).astype(np.float64)
+        logits = h @ table
         logits -= logits.max(axis=1, keepdims=True)
         e = np.exp(logits)
-        total = e.sum(axis=1)
+        total = e.sum(axis=1, dtype=np.float64)
         best[lo:lo + len(h)] = logits.argmax(axis=1)
-        prob[lo:lo + len(h)] = e[np.arange(len(h)), targets[lo:lo + len(h)]] / total
+        prob[lo:lo + len(h)] = e[np.arange(len(h)), targets[lo:lo + len(h)]].astype(np.float64) / total
     return best, prob
 
 
@@ -126,7 +126,8 @@ def score_sequences(pairs: DataFrame, weights: dict[str, np.ndarray], layers: in
     shared = pairs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches):
-        weights = shared.value
+        # Single precision for the scoring pass; probabilities are normalized in double.
+        weights = {k: v.astype(np.float32) for k, v in shared.value.items()}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
