@@ -20,7 +20,7 @@ def new_file(folder: str, name: str) -> Iterator[tuple[str, BinaryIO]]:
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
     name = f"{uuid.uuid4().hex}-{name}"
-    with system.open_output_stream(f"{root}/{name}") as file:
+    with system.open_output_stream(f"{root}/{name}", compression=None) as file:
         yield f"{folder.rstrip('/')}/{name}", file
 
 
