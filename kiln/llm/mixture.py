@@ -64,7 +64,7 @@ def mix(rows: DataFrame, block: int = 256, shards: int = 16, seed: int = 17, rep
     plan = targets.withColumns({"blocks": blocks, "quota": quota}).withColumnRenamed("source", "_source")
     placed = with_running(rows, ["source"], "size", seed=seed)
     at = F.least(F.floor((F.col("before") + F.col("size") / 2) / block), F.col("blocks") - 1)
-    claim = F.ceil((at + 0.5) * shards * block / F.col("target")) - 1
+    claim = F.ceil(F.try_divide((at + 0.5) * shards * block, F.col("target"))) - 1
     return (
         placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", _rounds(at).cast("int"))

@@ -22,14 +22,14 @@ SYMBOLS = "#*$%&|<>"
 #: Rows that costs and rejection rates are estimated on.
 SAMPLE_ROWS = 2_000
 
-#: Rejects a document when true.
-RULES: dict[str, Column] = {
-    "many symbols": F.expr("n_symbols > 0.1 * n_words"),
-    "repeated lines": F.expr("n_dup_lines > 0.6 * n_lines"),
-    "word length": F.expr("word_chars NOT BETWEEN 2 * n_words AND 20 * n_words"),
-    "mostly capitals": F.expr(r"regexp_count(text, '\\p{Lu}') > 0.3 * word_chars"),
-    "exclamations": F.expr("regexp_count(text, '!') > 0.2 * n_words"),
-    "few letters": F.expr(r"regexp_count(text, '\\p{L}') < 0.4 * word_chars"),
+#: SQL conditions; a document is rejected when one is true.
+RULES: dict[str, str] = {
+    "many symbols": "n_symbols > 0.1 * n_words",
+    "repeated lines": "n_dup_lines > 0.6 * n_lines",
+    "word length": "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words",
+    "mostly capitals": r"regexp_count(text, '\\p{Lu}') > 0.3 * word_chars",
+    "exclamations": "regexp_count(text, '!') > 0.2 * n_words",
+    "few letters": r"regexp_count(text, '\\p{L}') < 0.4 * word_chars",
 }
 
 
@@ -87,7 +87,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return with_repeated_words(counted, "_words", "n_repeat_words").drop("_words", "_lines")
 
 
-def order_rules(docs: DataFrame, rules: dict[str, Column] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def order_rules(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second on at most ``sample_rows`` rows, best first."""
     sample = materialize(text_statistics(docs.limit(sample_rows)))
 
@@ -100,20 +100,20 @@ def order_rules(docs: DataFrame, rules: dict[str, Column] = RULES, sample_rows:
     idle, _ = run(F.lit(False))
     worth = {}
     for name, rejects in rules.items():
-        seconds, found = run(rejects)
+        seconds, found = run(F.expr(rejects))
         worth[name] = found / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda name: (-worth[name], name))
 
 
-def first_failed(order: list[str], rules: dict[str, Column] = RULES) -> Column:
+def first_failed(order: list[str], rules: dict[str, str] = RULES) -> Column:
     """The first rule in ``order`` that rejects the row, or null; later rules are then not evaluated."""
     failed = F.lit(None).cast("string")
     for name in reversed(order):
-        failed = F.when(rules[name], F.lit(name)).otherwise(failed)
+        failed = F.when(F.expr(rules[name]), F.lit(name)).otherwise(failed)
     return failed
 
 
-def filter_by_rules(docs: DataFrame, rules: dict[str, Column] = RULES) -> DataFrame:
+def filter_by_rules(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Add the text statistics, ``base_failed`` and ``kept`` to every document.
 
     The base rule rejects texts under 50 words and texts of which more than

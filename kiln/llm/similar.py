@@ -146,31 +146,39 @@ def _shared_prefixes(sketches: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Linked pairs ``a, b`` among candidates ``a, b, n_a, n_b, at_a, at_b``, of which each is verified once."""
-    least = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    first = pairs.groupBy("a", "b", "n_a", "n_b").agg(F.min("at_a").alias("at_a"), F.min("at_b").alias("at_b"))
-    possible = first.where(1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= least)
-
+    """Linked pairs ``a, b`` among candidates ``a, b, n_a, n_b``, of which each is verified once."""
     def with_both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in "ab":
             rows = rows.join(table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return rows
 
-    apart = F.aggregate(F.zip_with("slots_a", "slots_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    close = with_both(possible, sketches, "slots").where(apart <= F.col("n_a") + F.col("n_b") - 2 * least)
+    close = with_both(pairs.distinct(), sketches, "slots").where(_alike("slots_a", "slots_b", "n_a", "n_b", percent))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return with_both(close.select("a", "b", "n_a", "n_b"), sets, "set").where(
         common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def _alike(slots_x: str, slots_y: str, n_x: str, n_y: str, percent: int) -> Column:
+    """Whether slot counts differ by no more than similar sets do; sets differ by at least as much as their counts."""
+    sizes = F.col(n_x) + F.col(n_y)
+    apart = F.aggregate(F.zip_with(slots_x, slots_y, lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    return apart <= sizes - 2 * F.ceil(percent * sizes / (100 + percent))
+
+
 def _pair(x: str, y: str, percent: int) -> tuple[list[Column], Column]:
-    """Columns of a candidate pair from two sides, smaller id first, and the length filter."""
+    """Columns of a candidate pair from two sides, smaller id first, and the filters on lengths and positions.
+
+    What follows the first shingle that two similar sets share is enough to
+    reach the similarity, so such a pair passes there, if nowhere else.
+    """
     rising = F.col(f"{x}.doc_id") < F.col(f"{y}.doc_id")
     columns = [F.when(rising, F.col(f"{first}.{c}")).otherwise(F.col(f"{second}.{c}")).alias(name)
-               for c, names in (("doc_id", ("a", "b")), ("n", ("n_a", "n_b")), ("at", ("at_a", "at_b")))
+               for c, names in (("doc_id", ("a", "b")), ("n", ("n_a", "n_b")))
                for name, first, second in ((names[0], x, y), (names[1], y, x))]
     sizes = F.col(f"{x}.n"), F.col(f"{y}.n")
-    return columns, F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
+    rest = F.least(*[F.col(f"{side}.n") - F.col(f"{side}.at") for side in (x, y)])
+    enough = (1 + rest) * (100 + percent) >= percent * (sizes[0] + sizes[1])
+    return columns, (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & enough
 
 
 def similar_components(docs: DataFrame, out: str, width: int = 4, percent: int = 85) -> DataFrame:
