@@ -1,3 +1,3 @@
 """DataFrame-in, DataFrame-out operators: relational steps, statistics, splits,
 feature encoders, MLlib model fitting, metrics, image and token-sequence
-tables, and data-parallel training and scoring of small networks."""
+tables."""

@@ -22,13 +22,11 @@ from kiln.operators.images import (
     normalize_channels,
     split_valid_images,
 )
-from kiln.operators.image_networks import score_images, seeded_weights, train_strided_network
 from kiln.operators.relational import top_k
 from kiln.operators.splits import split_stratified
 from kiln.operators.stats import class_counts, class_weights
 from kiln.session import output_dir
 from kiln.sources.tables import read_table
-from kiln.sources.weights import read_weights, weights_table
 
 N_CLASSES = 67
 SIDE, CHANNELS = 28, 3
@@ -129,54 +127,6 @@ def fruit_weighted_cross_entropy(spark: SparkSession, base_dir: str) -> DataFram
          / (F.count(F.lit(1)) * F.lit(N_CLASSES))).alias("loss"))
 
 
-def fruit_cnn_scoring(spark: SparkSession, base_dir: str, out: str | None = None,
-                      weights_path: str | None = None) -> DataFrame:
-    """Score every valid 28 x 28 x 3 image with the pooled network.
-
-    ``weights_path`` names a weights table ``(name, shape, values)`` of a
-    trained network.  Without one, seeded untrained weights are written to
-    the output folder first and used, which exercises the scoring path but
-    says nothing about model quality.
-    """
-    target = output_dir(spark, "fruit_cnn_scoring", out)
-    if weights_path is None:
-        weights_path = f"{target}/weights"
-        weights_table(spark, seeded_weights(N_CLASSES, seed=0)).write.mode("errorifexists").parquet(
-            weights_path)
-    weights = read_weights(spark.read.parquet(weights_path))
-    chw = to_chw(valid_images(spark, base_dir)).where(
-        (F.col("height") == SIDE) & (F.col("width") == SIDE) & (F.col("channels") == CHANNELS))
-    scores = score_images(chw, weights, SIDE, CHANNELS)
-    scores.write.mode("errorifexists").parquet(f"{target}/scores")
-    return spark.read.parquet(f"{target}/scores")
-
-
-def fruit_cnn_training(spark: SparkSession, base_dir: str, out: str | None = None,
-                       epochs: int = 2) -> DataFrame:
-    """Train the strided network on the stratified split and log each epoch.
-
-    Batch 128, Adam at 1e-4 and the class-weighted cross-entropy of the
-    evaluation job; the stated recipe runs 99 epochs, the job defaults to
-    fewer.  Writes the weights table and the per-epoch log; returns the log.
-    """
-    target = output_dir(spark, "fruit_cnn_training", out)
-    valid = valid_images(spark, base_dir).where(
-        (F.col("height") == SIDE) & (F.col("width") == SIDE) & (F.col("channels") == CHANNELS))
-    split = split_stratified(valid, "image_id", "label", 0.7, seed=0).select("image_id", "split")
-    rows = to_chw(valid).join(split, "image_id")
-    train = rows.where(F.col("split") == "train").select("image_id", "label", "chw")
-    test = rows.where(F.col("split") == "test").select("image_id", "label", "chw")
-    weights = {r.label: r.weight for r in class_weights(train, "label").collect()}
-    metrics, params = train_strided_network(train, test, weights, N_CLASSES, epochs=epochs,
-                                            batch_size=128, rate=1e-4, seed=0)
-    weights_table(spark, params).write.mode("errorifexists").parquet(f"{target}/weights")
-    log = spark.createDataFrame([(e, s, float(l) if l is not None else None,
-                                  float(a) if a is not None else None, n) for e, s, l, a, n in metrics],
-                                "epoch int, stage string, loss double, accuracy double, n_rows bigint")
-    log.write.mode("errorifexists").parquet(f"{target}/metrics")
-    return spark.read.parquet(f"{target}/metrics")
-
-
 # --- reference SQL ---------------------------------------------------------
 
 _VALID = """

@@ -8,12 +8,10 @@ so padded sequences carry their true length.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.relational import head_rows
-from kiln.operators.sequence_networks import score_sequences, seeded_weights, train_sequence_model
 from kiln.operators.sequences import (
     causal_attention,
     long_form,
@@ -26,7 +24,6 @@ from kiln.operators.sequences import (
 from kiln.operators.splits import assign_batches, split_random
 from kiln.session import output_dir
 from kiln.sources.tables import read_table
-from kiln.sources.weights import read_weights, weights_table
 
 MIN_TOKENS = 2
 EMBED_DIM = 8
@@ -161,62 +158,6 @@ def quote_token_cross_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg((F.col("target") == top).cast("double")).alias("accuracy"))
 
 
-def quote_next_token_scoring(spark: SparkSession, base_dir: str, out: str | None = None,
-                             weights_path: str | None = None) -> DataFrame:
-    """Score every position of every valid quote: predicted next token and the
-    probability of the true one.
-
-    ``weights_path`` names a weights table of a trained model.  Without one,
-    seeded untrained weights sized to the vocabulary are written to the output
-    folder first and used; they exercise the scoring path only.
-    """
-    target = output_dir(spark, "quote_next_token_scoring", out)
-    if weights_path is None:
-        weights_path = f"{target}/weights"
-        size = read_table(spark, base_dir, "vocabulary").agg(F.max("token_id")).first()[0] + 1
-        weights_table(spark, seeded_weights(int(size), MODEL_WIDTH, MODEL_LAYERS, seed=0)).write.mode(
-            "errorifexists").parquet(weights_path)
-    weights = read_weights(spark.read.parquet(weights_path))
-    scores = score_sequences(next_token_pairs(valid_quotes(spark, base_dir)), weights, MODEL_LAYERS)
-    scores.write.mode("errorifexists").parquet(f"{target}/scores")
-    return spark.read.parquet(f"{target}/scores")
-
-
-def quote_transformer_training(spark: SparkSession, base_dir: str, out: str | None = None,
-                               epochs: int = 1) -> DataFrame:
-    """Train the causal next-token model on the 80/20 quote split.
-
-    Batch 128, Adam at 1e-3, the vocabulary token weights in the loss; the
-    stated recipe runs 1,000 epochs, the job defaults to fewer.  The weights
-    of every epoch whose test loss beats all earlier epochs are written to
-    ``checkpoints/epoch=<n>``; the per-epoch log is written and returned.
-    """
-    target = output_dir(spark, "quote_transformer_training", out)
-    vocabulary = read_table(spark, base_dir, "vocabulary")
-    size = int(vocabulary.agg(F.max("token_id")).first()[0]) + 1
-    token_weight = np.zeros(size)
-    for r in token_weights(vocabulary).collect():
-        token_weight[r.token_id] = r.weight
-    valid = valid_quotes(spark, base_dir)
-    pairs = next_token_pairs(valid).join(quote_split_of(valid).select("quote_id", "split"), "quote_id")
-    best = [None]
-
-    def keep_best(epoch, test_loss, weights):
-        if test_loss is not None and (best[0] is None or test_loss < best[0]):
-            best[0] = test_loss
-            weights_table(spark, weights).write.mode("errorifexists").parquet(
-                f"{target}/checkpoints/epoch={epoch}")
-
-    metrics = train_sequence_model(
-        pairs.where(F.col("split") == "train").select("quote_id", "x", "y"),
-        pairs.where(F.col("split") == "test").select("quote_id", "x", "y"),
-        token_weight, size, MODEL_WIDTH, MODEL_LAYERS, epochs=epochs, batch_size=BATCH_SIZE,
-        rate=1e-3, seed=SEED, on_epoch=keep_best)
-    log = spark.createDataFrame(metrics, "epoch int, stage string, loss double, accuracy double, n_tokens bigint")
-    log.write.mode("errorifexists").parquet(f"{target}/metrics")
-    return spark.read.parquet(f"{target}/metrics")
-
-
 # --- reference SQL ---------------------------------------------------------
 
 _VALID = """

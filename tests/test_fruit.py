@@ -92,49 +92,3 @@ def test_conv2d_multichannel_strided_matches_brute_force():
                 for xx in range(side):
                     want = (padded[b, :, 2 * y:2 * y + 4, 2 * xx:2 * xx + 4] * k[o]).sum()
                     assert abs(got[b, o, y, xx] - want) < 1e-9
-
-
-def test_cnn_scores_reload_the_same(spark, sf_odd, scratch_dir):
-    first = fruit.fruit_cnn_scoring(spark, sf_odd, out=f"{scratch_dir}/a")
-    again = fruit.fruit_cnn_scoring(spark, sf_odd, out=f"{scratch_dir}/b", weights_path=f"{scratch_dir}/a/weights")
-    a = {r.image_id: (r.prediction, r.probs) for r in first.collect()}
-    b = {r.image_id: (r.prediction, r.probs) for r in again.collect()}
-    assert a.keys() == b.keys() and a
-    for key in a:
-        assert a[key][0] == b[key][0]
-        assert abs(sum(a[key][1]) - 1.0) < 1e-9 and len(a[key][1]) == fruit.N_CLASSES
-
-
-def test_strided_network_gradients():
-    from kiln.operators import image_networks as N
-
-    rng = np.random.default_rng(0)
-    w = N.strided_seeded_weights(4, 1)
-    x = rng.normal(size=(2, 3, 28, 28))
-    y = np.array([1, 3])
-    cw = np.array([1.0, 2.0, 1.0, 0.5])
-
-    def loss(params):
-        p, _ = N.strided_forward(x, params)
-        return N.weighted_cross_entropy(p, y, cw[y])[0]
-
-    p, acts = N.strided_forward(x, w)
-    grads = N.strided_backward(acts, w, N.weighted_cross_entropy(p, y, cw[y])[1])
-    for name in w:
-        flat = w[name].reshape(-1)
-        for i in rng.choice(flat.size, min(4, flat.size), replace=False):
-            saved = flat[i]
-            flat[i] = saved + 1e-6
-            up = loss(w)
-            flat[i] = saved - 1e-6
-            down = loss(w)
-            flat[i] = saved
-            numeric = (up - down) / 2e-6
-            assert abs(numeric - grads[name].reshape(-1)[i]) <= 1e-5 * max(1.0, abs(numeric)), name
-
-
-def test_cnn_training_log(spark, sf_odd, scratch_dir):
-    log = fruit.fruit_cnn_training(spark, sf_odd, out=f"{scratch_dir}/cnn", epochs=1).collect()
-    assert sorted(r.stage for r in log) == ["test", "train"]
-    assert all(math.isfinite(r.loss) and 0 <= r.accuracy <= 1 for r in log if r.n_rows)
-    assert spark.read.parquet(f"{scratch_dir}/cnn/weights").count() == 5

@@ -54,51 +54,3 @@ def test_decoding_with_sparse_ids_joins(spark):
     got = {r.quote_id: r.w for r in words_of(q, "quote_id", "tokens", v).select(
         "quote_id", F.concat_ws(" ", "words").alias("w")).collect()}
     assert got == {1: "b a b", 2: "a"}
-
-
-def test_encoder_is_causal():
-    import numpy as np
-
-    from kiln.operators.sequence_networks import encode, seeded_weights
-
-    w = seeded_weights(20, 8, 2, seed=0)
-    a = encode(np.array([[1, 2, 3, 4]]), w, 2)
-    b = encode(np.array([[1, 2, 9, 9]]), w, 2)
-    # Positions before the change see the same prefix, so their states agree.
-    assert np.allclose(a[0, :2], b[0, :2]) and not np.allclose(a[0, 2:], b[0, 2:])
-
-
-def test_next_token_scoring_laws(spark, sf_odd, scratch_dir):
-    scores = quotes.quote_next_token_scoring(spark, sf_odd, out=f"{scratch_dir}/s")
-    n_positions = quotes.quote_token_long_form(spark, sf_odd).count()
-    rows = scores.collect()
-    assert len(rows) == n_positions
-    assert all(0.0 < r.target_prob <= 1.0 for r in rows)
-    again = quotes.quote_next_token_scoring(spark, sf_odd, out=f"{scratch_dir}/t",
-                                            weights_path=f"{scratch_dir}/s/weights")
-    first = {(r.quote_id, r.pos): r.predicted for r in rows}
-    assert first == {(r.quote_id, r.pos): r.predicted for r in again.collect()}
-
-
-def test_sequence_model_gradients():
-    import numpy as np
-
-    from kiln.operators.sequence_networks import loss_and_grads, seeded_weights
-
-    rng = np.random.default_rng(0)
-    w = seeded_weights(11, 4, 2, seed=3)
-    tokens = rng.integers(0, 11, size=(3, 5))
-    targets = rng.integers(0, 11, size=(3, 5))
-    weight = rng.uniform(0.2, 1.0, 11)
-    _, _, grads = loss_and_grads(tokens, targets, weight, w, 2, 15)
-    for name in w:
-        flat = w[name].reshape(-1)
-        for i in rng.choice(flat.size, min(4, flat.size), replace=False):
-            saved = flat[i]
-            flat[i] = saved + 1e-6
-            up = loss_and_grads(tokens, targets, weight, w, 2, 15)[0]
-            flat[i] = saved - 1e-6
-            down = loss_and_grads(tokens, targets, weight, w, 2, 15)[0]
-            flat[i] = saved
-            numeric = (up - down) / 2e-6 / 15
-            assert abs(numeric - grads[name].reshape(-1)[i]) <= 1e-5 * max(1e-3, abs(numeric)) + 1e-9, name
