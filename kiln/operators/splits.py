@@ -93,21 +93,20 @@ def split_random(df: DataFrame, id_col: str, seed: int | str, test_size: float |
 
 def stratified_quotas(df: DataFrame, label_col: str, train_size: float) -> DataFrame:
     """Train rows per class: ``floor(T * n_c / n)`` with ``T = floor(n * train_size)``,
-    then one more seat for each of the largest fractional parts, ties to the
+    then one more seat for each of the largest remainders, ties to the
     smaller label.  One row per class, so the table is as small as the label set."""
     per_class = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_c"))
     every = Window.partitionBy()
-    total = F.sum("n_c").over(every).cast("double")
-    train_total = F.floor(total * F.lit(float(train_size)))
-    share = train_total * F.col("n_c") / total
+    total = F.sum("n_c").over(every)
+    train_total = F.floor(total.cast("double") * F.lit(float(train_size))).cast("long")
+    # Whole numbers, wide enough for the product, so that equal remainders tie exactly.
+    wide = "CAST(_T AS DECIMAL(18, 0)) * CAST(n_c AS DECIMAL(18, 0))"
     q = (per_class
-         .withColumn("_share", share)
-         .withColumn("_T", train_total.cast("long"))
-         .withColumn("_base", F.floor(F.col("_share")).cast("long"))
-         .withColumn("_frac", F.col("_share") - F.col("_base")))
+         .withColumns({"_n": total, "_T": train_total})
+         .withColumns({"_base": F.expr(f"{wide} DIV _n"), "_rest": F.expr(f"{wide} % _n")}))
     left = F.col("_T") - F.sum("_base").over(every)
-    by_frac = Window.orderBy(F.col("_frac").desc(), F.col(label_col).asc())
-    q = q.withColumn("_left", left).withColumn("_place", F.row_number().over(by_frac))
+    by_rest = Window.orderBy(F.col("_rest").desc(), F.col(label_col).asc())
+    q = q.withColumn("_left", left).withColumn("_place", F.row_number().over(by_rest))
     seat = F.when(F.col("_place") <= F.col("_left"), 1).otherwise(0)
     return q.select(label_col, "n_c", (F.col("_base") + seat).alias(_CUT))
 

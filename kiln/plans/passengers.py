@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators.features import fit_levels, impute, one_hot_dummies, pca_project
+from kiln.operators.features import impute, one_hot_dummies, pca_project
 from kiln.operators.relational import column_kind, drop_nulls, map_values
 from kiln.operators.stats import column_stats, histogram
 from kiln.session import output_dir
@@ -46,22 +46,21 @@ def encode(df: DataFrame, embarked_levels: list[str]) -> DataFrame:
     return one_hot_dummies(coded, "embarked", embarked_levels, drop_first=True)
 
 
-def clean(raw: DataFrame, method: str, embarked_levels: list[str] | None = None) -> DataFrame:
+def clean(raw: DataFrame, method: str) -> DataFrame:
     """Processed passengers: ``method`` is 'median', 'mean' or 'drop'.
 
     Filling uses whole-table statistics of the non-null values; age and fare
-    become double.  'drop' removes every row with any null, cabin included,
-    and keeps the embarked levels fixed to C, Q, S.
+    become double.  'drop' removes every row with any null, cabin included.
+    The embarked levels are always C, Q and S, so a table that lacks one of
+    them has the same columns.
     """
     if method == "drop":
         table = drop_nulls(raw)
-        levels = embarked_levels or EMBARKED_LEVELS
     elif method in ("median", "mean"):
         table = impute(raw, NUMERIC, how=method, as_double=["age", "fare"])
-        levels = embarked_levels or fit_levels(raw, "embarked")
     else:
         raise ValueError("method must be 'median', 'mean' or 'drop'")
-    out = encode(table, levels)
+    out = encode(table, EMBARKED_LEVELS)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in PROCESSED.fields])
 
 

@@ -50,7 +50,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     stray ``NA`` never turns a number column into text.  With a schema the
     text is cast column by column; without one every column stays text.
     """
-    raw = spark.read.option("header", True).option("multiLine", False).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     cols = []
     for field in raw.schema.fields:
         c = F.col(f"`{field.name}`")
@@ -66,13 +66,14 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a headed CSV folder (one file per partition, no row index)."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`sink_csv` with its known schema."""
-    return (spark.read.option("header", True).option("escape", '"')
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 

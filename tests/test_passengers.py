@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from kiln.operators import features
 from kiln.operators.stats import histogram
 from kiln.plans import passengers as P
+from kiln.sources.tables import read_csv_output, sink_csv
 from tests.oracle import assert_matches_sql
 
 
@@ -110,3 +111,17 @@ def test_pca_matches_numpy(spark, sf_odd):
     assert np.allclose(out[["pc1", "pc2"]].to_numpy(), expected, atol=1e-8)
     assert (out["survived"].to_numpy() == pdf["survived"].to_numpy()).all()
     assert abs(out["pc1"].mean()) < 1e-9 and out["pc1"].var() >= out["pc2"].var()
+
+
+def test_cleaning_without_one_port_keeps_all_columns(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/passengers.parquet").where("embarked <> 'C'")
+    assert {"embarked_Q", "embarked_S"} <= set(P.clean(raw, "median").columns)
+    assert P.clean(raw, "median").where("NOT embarked_Q AND NOT embarked_S").count() == 0
+
+
+def test_csv_keeps_spaces_quotes_and_line_breaks(spark, scratch_dir):
+    # Made-up cells with everything that CSV readers tend to change.
+    cells = [" A ", 'say "hi", he said', "two\nlines", "back\\slash", None]
+    rows = spark.createDataFrame(list(enumerate(cells)), "id long, text string")
+    path = sink_csv(rows, f"{scratch_dir}/csv")
+    assert dict(read_csv_output(spark, path, rows.schema).collect()) == dict(enumerate(cells))
