@@ -127,15 +127,12 @@ def one_hot_dummies(df: DataFrame, col: str, levels: Sequence[str], drop_first:
     return df.select(*out)
 
 
-def fit_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list[str]:
-    """Distinct non-null values of ``col`` in code-point order, for one-hot
-    encoding.  Raises when there are more than ``max_levels``: a wider encoding
-    should use a sparse vector instead of columns."""
-    rows = (df.select(F.col(col).cast("string").alias("v")).where(F.col("v").isNotNull())
-            .distinct().orderBy("v").limit(max_levels + 1).collect())
-    if len(rows) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels")
-    return [r.v for r in rows]
+def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's distinct non-null values in code-point order, found in one
+    pass, for one-hot encoding: there is an output column for every value."""
+    rows = df.select(*[F.col(c).cast("string") for c in cols]).unpivot(
+        [], list(cols), "column", "value").where("value IS NOT NULL").distinct().collect()
+    return {c: sorted(r["value"] for r in rows if r["column"] == c) for c in cols}
 
 
 def principal_axes(df: DataFrame, cols: Sequence[str], k: int):

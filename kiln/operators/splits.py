@@ -6,8 +6,8 @@ built in two levels instead: rows fall into 65,536 hash buckets of even size,
 a small table of bucket counts gives each bucket's offset, and only rows
 that need an exact rank are sorted, each bucket in its own task.
 
-For a split only the bucket that straddles the cut needs ranking; every
-other bucket is wholly on one side.  Mini-batches need every row's rank,
+For a split only the bucket that holds the cut is ranked, to find the last row
+of the first part; every row is then compared with that one.  Mini-batches need every row's rank,
 which is a window partitioned by bucket, still spread over all tasks.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.hashing import BUCKET_HEX_DIGITS, hash_bucket, order_hash
 
-_H, _B, _N, _BEFORE, _RANK, _CUT = "_h", "_bucket", "_n", "_before", "_rank", "_cut"
+_H, _B, _N, _BEFORE, _RANK, _CUT, _LAST = "_h", "_bucket", "_n", "_before", "_rank", "_cut", "_last"
 
 
 def _keyed(df: DataFrame, id_col: str, seed: int | str, parts: Sequence[str] = (),
@@ -48,33 +48,25 @@ def ranked_cut(df: DataFrame, id_col: str, seed: int | str, cuts: DataFrame,
 
     ``cuts`` holds ``group_cols`` and ``_cut``, the size of the first part
     (one row when there are no group columns).  Returns ``df`` with
-    ``out_col`` added; the cut is exact.
+    ``out_col`` added.  The cut is exact for unique ids; rows that share an id
+    stay on one side.
     """
     group_cols = list(group_cols)
     # Grouped cuts use 4,096 buckets per group so the offset table stays small.
-    keyed = _keyed(df, id_col, seed, digits=3 if group_cols else BUCKET_HEX_DIGITS)
+    keyed = _keyed(df.select(*group_cols, id_col), id_col, seed, digits=3 if group_cols else BUCKET_HEX_DIGITS)
     offsets = _bucket_offsets(keyed, group_cols)
-    if group_cols:
-        offsets = offsets.join(cuts, group_cols, "left")
+    offsets = offsets.join(cuts, group_cols) if group_cols else offsets.withColumn(_CUT, cuts.select(_CUT).scalar())
+    at_cut = offsets.where((F.col(_BEFORE) < F.col(_CUT)) & (F.col(_CUT) <= F.col(_BEFORE) + F.col(_N)))
+    near = keyed.join(at_cut, [*group_cols, _B])
+    place = F.struct(F.col(_H).alias("h"), F.col(id_col).alias("id"))
+    last = near.withColumn(_RANK, _rank_within(near, group_cols, id_col)).where(
+        F.col(_RANK) == F.col(_CUT) - 1).select(*group_cols, place.alias(_LAST))
+    own = F.struct(order_hash(seed, id_col).alias("h"), F.col(id_col).alias("id"))
+    if group_cols:  # one row per group
+        placed = df.join(last, group_cols, "left").select(*df.columns, _LAST)
     else:
-        offsets = offsets.withColumn(_CUT, cuts.select(_CUT).scalar())
-    offsets = offsets.withColumn(_CUT, F.coalesce(F.col(_CUT), F.lit(0)))
-    # One row per (group, bucket): at most 65,536 rows without groups, so every
-    # task can hold a copy; grouped tables are left to the adaptive planner.
-    if not group_cols:
-        offsets = F.broadcast(offsets)
-    placed = keyed.join(offsets, [*group_cols, _B], "inner")
-    whole_first = F.col(_BEFORE) + F.col(_N) <= F.col(_CUT)
-    whole_rest = F.col(_BEFORE) >= F.col(_CUT)
-    settled = placed.where(whole_first | whole_rest).withColumn(
-        out_col, F.when(whole_first, F.lit(first)).otherwise(F.lit(rest)))
-    straddling = placed.where(~(whole_first | whole_rest))
-    straddling = straddling.withColumn(_RANK, _rank_within(straddling, group_cols, id_col))
-    straddling = straddling.withColumn(
-        out_col, F.when(F.col(_RANK) < F.col(_CUT), F.lit(first)).otherwise(F.lit(rest))
-    ).drop(_RANK)
-    helper = [_H, _B, _N, _BEFORE, _CUT]
-    return settled.unionByName(straddling).drop(*helper)
+        placed = df.withColumn(_LAST, last.scalar())
+    return placed.withColumn(out_col, F.when(own <= F.col(_LAST), first).otherwise(rest)).drop(_LAST)
 
 
 def split_random(df: DataFrame, id_col: str, seed: int | str, test_size: float | None = None,

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.features import minmax_scale
-from kiln.operators.relational import keep_keys, top_k
+from kiln.operators.relational import top_k
 from kiln.operators.stats import group_volatility
 from kiln.session import output_dir
 from kiln.sources.schemas import PRICE_TABLE
@@ -92,11 +91,28 @@ def top_volatile(prices: DataFrame, k: int = TOP_N) -> DataFrame:
 
 def volatility_screen(prices: DataFrame, k: int = TOP_N) -> DataFrame:
     """Window rows of the k most volatile funds, price columns min-max scaled
-    together over all returned rows (not per fund); volume unscaled."""
+    together over all returned rows (not per fund); volume unscaled.
+
+    One aggregate per fund gives its volatility and the range of each column;
+    the ranges of the chosen funds then make up the common range.
+    """
     window = in_window(prices)
-    chosen = top_volatile(window, k).select("fund_symbol")
-    rows = keep_keys(window, chosen, "fund_symbol", bounded=True)
-    return minmax_scale(rows, PRICE_COLUMNS)
+    ends = [f(F.col(c)).alias(f"_{c}_{name}") for c in PRICE_COLUMNS
+            for name, f in (("lo", F.min), ("hi", F.max))]
+    funds = window.groupBy("fund_symbol").agg(
+        F.stddev_samp("close").alias("volatility"), F.count("close").alias("n_close"), *ends)
+    chosen = top_k(funds.where(F.col("n_close") >= 2), "volatility", k, tiebreak=["fund_symbol"])
+    every = Window.partitionBy()  # k rows
+    ranges = chosen.select("fund_symbol", *[
+        f(F.col(f"_{c}_{name}")).over(every).alias(f"_{c}_{name}") for c in PRICE_COLUMNS
+        for name, f in (("lo", F.min), ("hi", F.max))])
+
+    def scaled(c: str) -> Column:
+        lo, hi = F.col(f"_{c}_lo"), F.col(f"_{c}_hi")
+        return F.when(F.col(c).isNotNull(), F.when(lo == hi, 0.0).otherwise((F.col(c) - lo) / (hi - lo))).alias(c)
+
+    return window.join(F.broadcast(ranges), "fund_symbol").select(
+        *[scaled(c) if c in PRICE_COLUMNS else c for c in prices.columns])
 
 
 # --- jobs over the tables -------------------------------------------------

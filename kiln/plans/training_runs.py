@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kiln.session import output_dir
 from kiln.sources.schemas import TRAINING_LOG
-from kiln.sources.tables import read_table, stream_path, stream_table
+from kiln.sources.tables import newest_version, read_table, stream_path, stream_table
 from kiln.streaming.changelog import changelog_writer, latest_rows, run_until_caught_up
 
 BATCH_KEY = ["run_id", "epoch", "stage", "batch", "metric"]
@@ -142,11 +142,18 @@ def run_summary(reduced: DataFrame, epochs: DataFrame) -> DataFrame:
 
 
 def training_log_upsert(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the whole log into a new current batch table and return it."""
+    """Merge the whole log into the current batch table under ``out`` and return it.
+
+    Every call writes a new version of the table and reads the newest one
+    before it, so a call that fails midway leaves the table as it was.  Earlier
+    versions stay until their owner deletes them.
+    """
     target = output_dir(spark, "training_log_upsert", out)
-    merged = upsert_batches(None, read_table(spark, base_dir, "training_log"))
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(CURRENT_BATCHES).parquet(target)
+    last = newest_version(spark, target)
+    current = None if last is None else spark.read.schema(CURRENT_BATCHES).parquet(f"{target}/version={last}")
+    written = f"{target}/version={0 if last is None else last + 1}"
+    upsert_batches(current, read_table(spark, base_dir, "training_log")).write.parquet(written)
+    return spark.read.schema(CURRENT_BATCHES).parquet(written)
 
 
 def training_epoch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

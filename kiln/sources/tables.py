@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,3 +83,14 @@ def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
+
+
+def newest_version(spark: SparkSession, folder: str) -> int | None:
+    """The highest ``n`` of the tables ``<folder>/version=<n>``, or None without any."""
+    try:
+        files = spark.read.schema("version long").parquet(folder).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return max((int(n) for f in files for n in re.findall(r"/version=(\d+)/", f)), default=None)

@@ -64,6 +64,12 @@ def test_upsert_is_order_free_and_idempotent(spark, sf_odd):
     assert normalized(once.collect()) == normalized(again.collect())
 
 
+def test_merging_the_log_again_keeps_the_batch_table(spark, sf_odd, scratch_dir):
+    once = training_runs.training_log_upsert(spark, sf_odd, f"{scratch_dir}/batches")
+    again = training_runs.training_log_upsert(spark, sf_odd, f"{scratch_dir}/batches")
+    assert normalized(once.collect()) == normalized(again.collect())
+
+
 def test_latest_logged_at_wins_over_arrival(spark):
     rows = [
         ("r", "m", 0, "train", 0, "loss", 1.0, 8, "2026-01-01 10:00:00", "2026-01-01 10:00:01"),
