@@ -151,7 +151,7 @@ def _page(record_id: str) -> int:
     return int(record_id.strip("<>").rpartition(":")[2])
 
 
-def read_archives(archives: DataFrame, split_bytes: int = 1 << 23) -> DataFrame:
+def read_archives(archives: DataFrame, split_bytes: int = 1 << 25) -> DataFrame:
     """The records of all archives (``address, n_bytes``), read in ranges of ``split_bytes``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +165,8 @@ def read_archives(archives: DataFrame, split_bytes: int = 1 << 23) -> DataFrame:
                         ("payload", pa.binary())])
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
     parts = archives.select("address", F.explode(starts).alias("start"))
-    return parts.repartition("address", "start").mapInArrow(
+    # A given number of partitions keeps Spark from merging these few rows, each of them much to read, into one task.
+    return parts.repartition(max(1, parts.count()), "address", "start").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
               "payload_digest string, payload binary")
 
