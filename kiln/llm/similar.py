@@ -6,9 +6,12 @@ order here puts rare shingles first.  To count only what prefixes reach, the
 shingles with small hashes come before all others, rare ones first among them.
 
 Documents that share a prefix shingle are compared with one of them, the same
-one wherever it can be; only documents that this leaves in different components
-meet each other.  Lengths, positions and slot counts rule pairs out before
-their sets are read, and each pair is verified once.
+one wherever it can be, a hub.  For documents that this leaves in different
+components, all shingles are put in rare-first order, so that a passage in many
+documents brings few of them together.  They are compared with more hubs, and
+what is still apart then meets each other.  Documents close to their hub carry
+what sets them apart from it, which tells how far two of them are from each other.  Lengths, positions and slot counts rule pairs out
+before their sets are read, and each pair is verified once.
 """
 
 from __future__ import annotations
@@ -30,8 +33,10 @@ from kiln.sources.tables import read_table
 WINDOW = 1 << 20
 #: Ranges of hash values in which a set's elements are counted.
 SLOTS = 32
-#: Rounds in which documents meet one other document for each shingle they share.
-HUB_ROUNDS = 3
+#: How many other documents each document meets for a shingle they share, by round.
+HUBS = (1, 8, 8)
+#: Shingles by which a document may differ from its hub and still carry them into the join.
+CARRIED = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -161,8 +166,16 @@ def _verified(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
 def _alike(slots_x: str, slots_y: str, n_x: str, n_y: str, percent: int) -> Column:
     """Whether slot counts differ by no more than similar sets do; sets differ by at least as much as their counts."""
     sizes = F.col(n_x) + F.col(n_y)
-    apart = F.aggregate(F.zip_with(slots_x, slots_y, lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    return apart <= sizes - 2 * F.ceil(percent * sizes / (100 + percent))
+    return _slots_apart(slots_x, slots_y) <= _allowed(sizes, percent)
+
+
+def _slots_apart(slots_x: str, slots_y: str) -> Column:
+    return F.aggregate(F.zip_with(slots_x, slots_y, lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+
+
+def _allowed(sizes: Column, percent: int) -> Column:
+    """Elements that only one of two similar sets has, at most, by the sum of their sizes."""
+    return sizes - 2 * F.ceil(percent * sizes / (100 + percent))
 
 
 def _pair(x: str, y: str, percent: int) -> tuple[list[Column], Column]:
@@ -202,9 +215,16 @@ def similar_components(docs: DataFrame, out: str, width: int = 4, percent: int =
     sets = spark.read.parquet(f"{out}/sets")
 
     links, components = None, None
-    for turn in range(HUB_ROUNDS + 1):
-        open_ = _open_groups(prefixes, components, turn)
-        pairs = _with_hub(open_, percent) if turn < HUB_ROUNDS else _across(open_, percent)
+    for turn, hubs in enumerate([*HUBS, 1]):
+        open_ = _open_groups(_in_components(prefixes, components), turn, hubs)
+        if turn == 1:
+            prefixes = materialize(_rare_first(sets.join(open_.select("doc_id").distinct(), "doc_id"), percent))
+            open_ = _open_groups(_in_components(prefixes, components), turn, hubs)
+        open_ = materialize(open_)
+        if turn < len(HUBS):
+            pairs = _with_hubs(open_, percent)
+        else:
+            pairs = _across(_with_differences(open_, sketches, sets), percent)
         found = materialize(_verified(pairs, sketches, sets, percent))
         if found.isEmpty():
             continue
@@ -232,35 +252,69 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(whole, "doc_id long, set array<long>")
 
 
-def _open_groups(prefixes: DataFrame, components: DataFrame | None, turn: int) -> DataFrame:
-    """Prefix rows of shingles whose documents lie in several components, with one of these documents, the hub.
-
-    Every round shuffles the documents anew, and the first of a shingle's is its hub.
-    """
+def _in_components(prefixes: DataFrame, components: DataFrame | None) -> DataFrame:
     if components is None:
-        rows = prefixes.withColumn("component", F.col("doc_id"))
-    else:
-        rows = prefixes.join(components, F.col("doc_id") == F.col("node"), "left").select(
-            *prefixes.columns, F.coalesce("component", "doc_id").alias("component"))
-    hub = F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("o"), "doc_id", "n", "at", "component")).alias("hub")
-    groups = rows.groupBy("h").agg(hub, F.min("component").alias("low"), F.max("component").alias("high"))
-    return materialize(rows.join(groups.where("low < high").select("h", "hub"), "h"))
+        return prefixes.withColumn("component", F.col("doc_id"))
+    return prefixes.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        *prefixes.columns, F.coalesce("component", "doc_id").alias("component"))
+
 
+def _open_groups(rows: DataFrame, turn: int, hubs: int) -> DataFrame:
+    """Prefix rows of shingles whose documents lie in several components, with some of these documents, the hubs.
 
-def _with_hub(rows: DataFrame, percent: int) -> DataFrame:
+    Each hub is the first of a shingle's documents in a shuffle of its own.
+    """
+    first = [F.min(F.struct(F.xxhash64(F.lit(turn), F.lit(k), "doc_id").alias("o"), "doc_id", "n", "at", "component"))
+             for k in range(hubs)]
+    groups = rows.groupBy("h").agg(F.array(*first).alias("hubs"), F.min("component").alias("low"),
+                                   F.max("component").alias("high"))
+    return rows.join(groups.where("low < high").select("h", "hubs"), "h")
+
+
+def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
+    """``h, doc_id, n, at``: the prefixes when all shingles of these documents are in rare-first order."""
+    rows = sets.select("doc_id", F.size("set").cast("long").alias("n"), F.explode("set").alias("h"))
+    shared = rows.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
+    document = Window.partitionBy("doc_id")
+    at = F.col("n") - F.count("*").over(document) + F.row_number().over(document.orderBy("df", "h"))
+    return rows.join(shared, "h").withColumn("at", at).where(
+        f"at <= n - floor((n * {percent} + 99) / 100) + 1").select("h", "doc_id", "n", "at")
+
+
+def _with_differences(rows: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``hub`` and ``own``: shingles that only one of a document and its hub has; null if there are more than ``CARRIED``."""
+    rows = rows.withColumn("hub", F.col("hubs")[0]).withColumn("hub_id", F.col("hub.doc_id"))
+    pairs = rows.select("doc_id", "hub_id").distinct()
+    hubs = {c: t.select(F.col("doc_id").alias("hub_id"), F.col(c).alias(f"hub_{c}"))
+            for c, t in (("slots", sketches), ("set", sets))}
+    near = pairs.join(sketches.select("doc_id", "slots"), "doc_id").join(hubs["slots"], "hub_id").where(
+        _slots_apart("slots", "hub_slots") <= CARRIED).select("doc_id", "hub_id")
+    own = F.concat(F.array_except("set", "hub_set"), F.array_except("hub_set", "set"))
+    known = near.join(sets, "doc_id").join(hubs["set"], "hub_id").select(
+        "doc_id", "hub_id", own.alias("own")).where(F.size("own") <= CARRIED)
+    return rows.join(known, ["doc_id", "hub_id"], "left")
+
+
+def _with_hubs(rows: DataFrame, percent: int) -> DataFrame:
     columns, fitting = _pair("x", "hub", percent)
-    return rows.select(F.struct("doc_id", "n", "at").alias("x"), "hub", "component").where(
+    return rows.select(F.struct("doc_id", "n", "at").alias("x"), F.explode("hubs").alias("hub"), "component").where(
         (F.col("component") != F.col("hub.component")) & fitting).select(*columns)
 
 
 def _across(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different components; one side always lies outside the hub's, which may be very large."""
+    """Pairs from different components; one side always lies outside the hub's, which may be very large.
+
+    Both sides of a pair have the same hub, so what sets them apart is what
+    only one of them has among its differences from the hub.
+    """
     columns, fitting = _pair("x", "y", percent)
+    own = F.array_size("x.own") + F.array_size("y.own") - 2 * F.array_size(F.array_intersect("x.own", "y.own"))
+    near = F.coalesce(own <= _allowed(F.col("x.n") + F.col("y.n"), percent), F.lit(True))
     x = rows.where(F.col("component") != F.col("hub.component")).alias("x")
     y = rows.alias("y")
     once = (F.col("y.component") == F.col("y.hub.component")) | (F.col("x.component") < F.col("y.component"))
     apart = F.col("x.component") != F.col("y.component")
-    return x.join(y, (F.col("x.h") == F.col("y.h")) & apart & once & fitting).select(*columns)
+    return x.join(y, (F.col("x.h") == F.col("y.h")) & apart & once & fitting & near).select(*columns)
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

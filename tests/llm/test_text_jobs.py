@@ -1,6 +1,7 @@
 """Rules, quality, exact copies and near copies against plain Python versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -118,6 +119,22 @@ def test_near_copies_match_all_pairs(spark, scratch_dir):
     assert got == expected_components(texts)
 
 
+def test_variants_of_one_text_that_differ_by_about_the_limit(spark, scratch_dir, monkeypatch):
+    """Two edits bring most variants just below the similarity, so many pairs are close and few link."""
+    monkeypatch.setattr(similar, "HUBS", (1, 1))
+    draw = random.Random(5)
+    texts = []
+    for _ in range(150):
+        words = [f"w{i}" for i in range(100)]
+        for at in draw.sample(range(100), 2):
+            words[at] = f"new{draw.randrange(5)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+           for r in similar.similar_components(docs, f"{scratch_dir}/variants").collect()}
+    assert got == expected_components(dict(enumerate(texts)))
+
+
 def test_near_copies_of_an_empty_table(empty_docs, scratch_dir):
     assert similar.similar_components(empty_docs, f"{scratch_dir}/similar").count() == 0
 
