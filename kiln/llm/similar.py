@@ -34,7 +34,7 @@ WINDOW = 1 << 20
 #: Ranges of hash values in which a set's elements are counted.
 SLOTS = 32
 #: How many other documents each document meets for a shingle they share, by round.
-HUBS = (1, 8, 8)
+HUBS = (1, 12)
 #: Shingles by which a document may differ from its hub and still carry them into the join.
 CARRIED = 64
 
