@@ -47,10 +47,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def mix(rows: DataFrame, block: int = 256, shards: int = 16, seed: int = 17, repeats: int = 2) -> DataFrame:
-    """Add ``source_size, target, copies, shard`` to rows of ``doc_id, source, size``.
+    """Add ``source_size, target, copies, shards`` to rows of ``doc_id, source, size``.
 
     ``copies`` is how often the mix takes the document, from 0 to ``repeats``;
-    ``shard`` is where its first copy goes (null without one).  Documents stay
+    ``shards`` says where each copy goes, in order.  Documents stay
     whole, so a source's words differ from its target by about one document.
     Rows of size 0 are taken with the block they fall in.
     """
@@ -64,12 +64,14 @@ def mix(rows: DataFrame, block: int = 256, shards: int = 16, seed: int = 17, rep
     plan = targets.withColumns({"blocks": blocks, "quota": quota}).withColumnRenamed("source", "_source")
     placed = with_running(rows, ["source"], "size", seed=seed)
     at = F.least(F.floor((F.col("before") + F.col("size") / 2) / block), F.col("blocks") - 1)
-    claim = F.ceil(F.try_divide((at + 0.5) * shards * block, F.col("target"))) - 1
+    claims = [F.ceil(F.try_divide((at + F.col("blocks") * turn + 0.5) * shards * block, F.col("target"))) - 1
+              for turn in range(repeats)]
+    places = F.array(*[F.least(claim, F.lit(shards - 1)).cast("int") for claim in claims])
     return (
         placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", _rounds(at).cast("int"))
-        .withColumn("shard", F.when(F.col("copies") > 0, F.least(claim, F.lit(shards - 1))).cast("int"))
-        .select(*rows.columns, "source_size", "target", "copies", "shard")
+        .withColumn("shards", F.slice(places, 1, F.col("copies")))
+        .select(*rows.columns, "source_size", "target", "copies", "shards")
     )
 
 
@@ -87,4 +89,4 @@ def sized(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
     return mix(sized(read_table(spark, sf_dir, "documents"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shard")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shards")

@@ -213,6 +213,19 @@ def test_mix_comes_near_targets_and_repeats_twice_at_most(spark):
         assert abs(taken - target) <= 1.5 * 256 + 50  # rounding, a source's short last block and one document
 
 
+def test_every_shard_gets_its_quota_of_each_source(spark):
+    """One-word documents in blocks of 10: both sources are taken more than once, and second copies fill the later shards."""
+    rows = spark.range(16_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'b', 'a') AS source", "1L AS size")
+    placed = mixture.mix(rows, block=10, shards=8)
+    assert placed.where("size(shards) <> copies").isEmpty()
+    held = placed.select("source", "target", F.explode("shards").alias("shard")).groupBy("source", "target", "shard").count()
+    got = {(r["source"], r["shard"]): (r["count"], r["target"]) for r in held.collect()}
+    assert set(got) == {(source, shard) for source in "ab" for shard in range(8)}
+    for (_, shard), (words, target) in got.items():
+        quota = round(target * (shard + 1) / 80) - round(target * shard / 80)
+        assert abs(words - 10 * quota) <= 10
+
+
 def test_mix_of_empty_texts_and_tables(odd_docs):
     assert mixture.mix(mixture.sized(odd_docs)).count() == len(TEXTS)
     assert mixture.mix(mixture.sized(odd_docs.where("false"))).count() == 0
