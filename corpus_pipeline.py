@@ -32,8 +32,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = similar_components(docs, output_dir(spark, "pipeline-similar"))
+    """The first document of each group of texts that share four fifths of their five-word shingles."""
+    groups = similar_components(docs, output_dir(spark, "pipeline-similar"), width=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kiln.llm import dedup, quality, rules, similar
 from kiln.llm.components import connected_components
 
@@ -89,8 +90,8 @@ def shingles(text, width=4):
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def expected_components(texts):
-    sets = {i: shingles(t) for i, t in texts.items()}
+def expected_components(texts, width=4, percent=85):
+    sets = {i: shingles(t, width) for i, t in texts.items()}
     parent = {i: i for i in sets}
 
     def root(i):
@@ -100,13 +101,14 @@ def expected_components(texts):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
     return {i: (len(s), root(i)) for i, s in sets.items()}
 
 
-def test_near_copies_match_all_pairs(spark, scratch_dir):
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_near_copies_match_all_pairs(spark, scratch_dir, width, percent):
     base = [f"w{i}" for i in range(120)]
     texts = dict(enumerate(TEXTS))
     # A chain of texts, each one word further from the first, and texts that share a long passage.
@@ -115,8 +117,16 @@ def test_near_copies_match_all_pairs(spark, scratch_dir):
         texts[200 + k] = " ".join(base[:60] + [f"own{k}-{j}" for j in range(40)])
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
-           for r in similar.similar_components(docs, f"{scratch_dir}/similar").collect()}
-    assert got == expected_components(texts)
+           for r in similar.similar_components(docs, f"{scratch_dir}/similar", width, percent).collect()}
+    assert got == expected_components(texts, width, percent)
+
+
+def test_pipeline_drops_texts_that_share_four_fifths(spark):
+    """200 new words after 1,000 leave a similarity of 0.833, and 300 leave 0.769."""
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(words + [f"new{n}-{i}" for i in range(n)]) for n in (0, 200, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
 def test_variants_of_one_text_that_differ_by_about_the_limit(spark, scratch_dir, monkeypatch):
