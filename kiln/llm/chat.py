@@ -1,9 +1,10 @@
 """Canonical chat turns from records of any known layout, and a template that marks them.
 
-A record's layout is told by a fingerprint: the hash of the nested paths of its
-text fields.  The fingerprint selects a mapping, declared below, that says which
-fields become which turns.  Formatted turns are pieces of text; a conversation
-is its pieces in order, so no task ever holds a whole conversation.
+A record's layout is told by the nested paths of its fields: of the layouts
+declared below whose fields are all there, the one with the fewest nulls.  Its
+mapping says which fields become which turns, and other fields don't matter.
+Formatted turns are pieces of text; a conversation is its pieces in order, so no
+task ever holds a whole conversation.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import Any
 
 import pandas as pd
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from kiln.sources.tables import read_table
 
 #: Field paths of each layout, and the turns they give: (role or role field, text field), per item of a list or once.
+#: Of layouts that fit a record equally well, the first is taken, so one with more fields stands before its parts.
 LAYOUTS: dict[tuple[str, ...], tuple[str | None, list[tuple[str, str]]]] = {
     ("messages[].content", "messages[].role"): ("messages", [("@role", "content")]),
     ("conversations[].from", "conversations[].value"): ("conversations", [("@from", "value")]),
@@ -30,11 +33,13 @@ LAYOUTS: dict[tuple[str, ...], tuple[str | None, list[tuple[str, str]]]] = {
     ("completion", "prompt"): (None, [("user", "prompt"), ("assistant", "completion")]),
     ("prompt", "response"): (None, [("user", "prompt"), ("assistant", "response")]),
     ("answer", "question"): (None, [("user", "question"), ("assistant", "answer")]),
-    ("instruction", "output"): (None, [("user", "instruction"), ("assistant", "output")]),
     ("input", "instruction", "output"): (None, [("user", "instruction+input"), ("assistant", "output")]),
+    ("instruction", "output"): (None, [("user", "instruction"), ("assistant", "output")]),
 }
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 _KNOWN = {path for paths in LAYOUTS for path in paths}
+#: Ends the path of a null.
+_NULL = "\0"
 
 OPEN, CLOSE = "<|turn|>", "<|end|>"
 #: Marks of this and other chat templates; inside a text their first character is written as an escape.
@@ -44,35 +49,42 @@ _PLAIN = {escaped: plain for plain, escaped in _ESCAPES.items()}
 
 
 def field_paths(value: Any, at: str = "") -> set[str]:
-    """Paths of the leaves of a parsed record, such as ``messages[].role``."""
+    """Paths of the leaves of a parsed record, such as ``messages[].role``; those of nulls are marked."""
     if isinstance(value, dict) and value:
         return set().union(*(field_paths(v, f"{at}.{k}" if at else k) for k, v in value.items()))
     if isinstance(value, list) and value:
         return set().union(*(field_paths(v, f"{at}[]") for v in value))
-    return {at}
+    return {at + _NULL if value is None else at}
 
 
-def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
+@lru_cache(1024)
+def fingerprint(paths: frozenset[str] | tuple[str, ...]) -> str:
     """Hash of the paths that some layout uses; other fields don't matter."""
     return hashlib.sha256("\n".join(sorted(_KNOWN.intersection(paths))).encode()).hexdigest()[:16]
 
 
-_MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS.items()}
+@lru_cache(1024)
+def layout_of(paths: frozenset[str]) -> tuple[str, ...]:
+    """The declared layout that fits a record's paths best; empty if none has all its fields there."""
+    there = {path.removesuffix(_NULL) for path in paths}
+    fitting = [layout for layout in LAYOUTS if there.issuperset(layout)]
+    return min(fitting, key=lambda layout: len(set(layout) - paths), default=())
 
 
 def record_turns(record: Any) -> tuple[str, list[tuple[str, str]]]:
-    """The fingerprint of a parsed record, and its roles and texts; none for an unknown layout."""
-    layout = fingerprint(field_paths(record))
-    if layout not in _MAPPINGS:
-        return layout, []
-    items, turns = _MAPPINGS[layout]
+    """The fingerprint of a parsed record's layout, and its roles and texts; none for an unknown layout."""
+    paths = frozenset(field_paths(record))
+    layout = layout_of(paths)
+    if not layout:
+        return fingerprint(paths), []
+    items, turns = LAYOUTS[layout]
     found = []
     for item in record[items] if items else [record]:
         for role, fields in turns:
             role = _text(item.get(role[1:])) if role[0] == "@" else role
             texts = [_text(item.get(field)) for field in fields.split("+")]
             found.append((ROLES.get(role, role), "\n\n".join(texts[:1] + [t for t in texts[1:] if t])))
-    return layout, found
+    return fingerprint(layout), found
 
 
 def _text(value: Any) -> str:

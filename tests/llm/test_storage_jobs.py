@@ -135,6 +135,25 @@ def test_records_of_every_layout_become_turns(spark):
     assert all(got[i] == [(None, "")] for i in range(5, 8))
 
 
+def test_extra_fields_of_known_names_lose_no_turn():
+    # Made-up records that also have fields of other layouts, filled or null.
+    exchange = [("user", "q"), ("assistant", "a")]
+    messages = [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}]
+    others = dict.fromkeys(["messages", "conversations", "role", "text", "content", "prompt", "completion", "response",
+                            "question", "answer", "instruction", "input", "output"])
+    for record, expected in [
+        ({"instruction": "q", "input": "i", "output": "a", "text": "q i a"}, [("user", "q\n\ni"), ("assistant", "a")]),
+        ({"messages": messages, "prompt": "q"}, exchange),
+        (others | {"messages": messages}, exchange),
+        (others | {"prompt": "q", "response": "a"}, exchange),
+        (others | {"question": "q", "answer": "a"}, exchange),
+        (others | {"instruction": "q", "output": "a"}, exchange),
+        (others | {"role": "user", "text": "q"}, [("user", "q")]),
+        ({"role": "user", "text": None}, [("user", "")]),
+    ]:
+        assert chat.record_turns(record)[1] == expected
+
+
 def test_conversations_are_read_back_whole(spark):
     rows = [(1, i, ("user", "assistant", None)[i % 3], t) for i, t in enumerate(TEXTS)] + [(2, 0, "user", None)]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
