@@ -129,28 +129,32 @@ def records_in(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
 
 
 def parse_record(record: bytes) -> dict[str, object]:
-    """A record's fields; ``payload`` is null for a revisit, whose size and digest come from its headers."""
+    """A record's fields, with ids as text; null where an optional header is missing.
+
+    The payload is what follows the HTTP headers, or the whole block of a record
+    without any.  It is null for a revisit, whose size and digest come from its headers.
+    """
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    size = re.search(rb"(?i)content-length: (\d+)", http)
-    refers_to = fields.get("WARC-Refers-To")
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    http, payload = b"", block[:int(fields["content-length"])]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = fields["warc-type"] == "revisit"
+    size = re.search(rb"(?im)^content-length:\s*(\d+)", http)
+    digest = fields.get("warc-payload-digest")
+    refers_to = fields.get("warc-refers-to")
     return {
-        "page_id": _page(fields["WARC-Record-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": _page(refers_to) if refers_to else None,
-        "payload_bytes": int(size[1]) if revisit and size else len(payload),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
+        "record_id": fields["warc-record-id"].strip("<>"),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "refers_to": refers_to and refers_to.strip("<>"),
+        "payload_bytes": int(size[1]) if revisit and size else None if revisit else len(payload),
+        "payload_digest": digest and digest.removeprefix("sha1:") if revisit else payload_digest(payload),
         "payload": None if revisit else payload,
     }
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.strip("<>").rpartition(":")[2])
-
-
 def read_archives(archives: DataFrame, split_bytes: int = 1 << 25) -> DataFrame:
     """The records of all archives (``address, n_bytes``), read in ranges of ``split_bytes``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,19 +164,20 @@ def read_archives(archives: DataFrame, split_bytes: int = 1 << 25) -> DataFrame:
                     for record in records_in(file, part["start"], part["start"] + split_bytes):
                         yield pa.RecordBatch.from_pylist([parse_record(record)], schema=schema)
 
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+    schema = pa.schema([("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()),
+                        ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
     parts = archives.select("address", F.explode(starts).alias("start"))
     # A given number of partitions keeps Spark from merging these few rows, each of them much to read, into one task.
     return parts.repartition(max(1, parts.count()), "address", "start").mapInArrow(
-        read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+        read, "record_id string, url string, record_type string, refers_to string, payload_bytes long, "
               "payload_digest string, payload binary")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages and list the records read back."""
     archives = write_archives(read_table(spark, sf_dir, "pages"), output_dir(spark, "archived_pages"))
-    return read_archives(archives).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    page_id, refers_to = (F.substring_index(c, ":", -1).cast("long").alias(name)
+                          for c, name in (("record_id", "page_id"), ("refers_to", "refers_to")))
+    return read_archives(archives).select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)

@@ -1,5 +1,6 @@
 """Chat, token files, packing, archives, shards and mixes: round trips and laws."""
 
+import gzip
 import io
 import os
 import random
@@ -170,14 +171,30 @@ def test_archive_ranges_share_records_without_loss():
     for step in (7, 100, 5000, len(data)):
         found = [warc.parse_record(r) for at in range(0, len(data), step)
                  for r in warc.records_in(io.BytesIO(data), at, min(at + step, len(data)))]
-        assert [(f["page_id"], f["payload"]) for f in found] == list(enumerate(pages))
+        assert [(f["record_id"], f["payload"]) for f in found] == [(f"urn:page:{i}", p) for i, p in enumerate(pages)]
+
+
+def test_archives_of_other_writers_are_read():
+    # Made-up records: a description of the archive without a URI, a page and a revisit with few headers.
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:a-1>\r\n"
+        b"Content-Type: application/warc-fields\r\nContent-Length: 11\r\n\r\nsoftware: x\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type: response\r\nwarc-record-id: <urn:uuid:b-f>\r\nwarc-target-uri:http://x/\r\n"
+        b"content-type: application/http; msgtype=response\r\ncontent-length: 21\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhi\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:c-0>\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+    ]
+    data = b"".join(map(gzip.compress, records))
+    found = [warc.parse_record(r) for r in warc.records_in(io.BytesIO(data), 0, len(data))]
+    assert [(f["record_id"], f["url"], f["payload"]) for f in found] == [
+        ("urn:uuid:a-1", None, b"software: x"), ("urn:uuid:b-f", "http://x/", b"hi"), ("urn:uuid:c-0", None, None)]
 
 
 def test_equal_payloads_are_revisits(spark, scratch_dir):
     html = ["a", None, "", "a", "b", "é" * 100_000]
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
-    got = {r["page_id"]: r for r in warc.read_archives(warc.write_archives(pages, f"{scratch_dir}/w"), 512).collect()}
-    assert {i: r["refers_to"] for i, r in got.items()} == {0: None, 1: None, 2: 1, 3: 0, 4: None, 5: None}
+    got = {int(r["record_id"].removeprefix("urn:page:")): r for r in warc.read_archives(warc.write_archives(pages, f"{scratch_dir}/w"), 512).collect()}
+    assert {i: r["refers_to"] for i, r in got.items()} == {
+        0: None, 1: None, 2: "urn:page:1", 3: "urn:page:0", 4: None, 5: None}
     assert got[3]["payload_digest"] == got[0]["payload_digest"] and got[3]["payload_bytes"] == 1
     nothing = warc.write_archives(pages.where("false"), f"{scratch_dir}/e")
     assert warc.read_archives(nothing).count() == 0
