@@ -47,3 +47,22 @@ def with_running(rows: DataFrame, by: list[str], size: str, key: str = "doc_id",
 
 def _bucket(key: str, seed: int, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int")
+
+
+def ranked(rows: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
+    """Add ``at``, the row's place in its group (from 0), and ``n``, the group's rows.
+
+    Rows are sorted across all tasks, whatever the size of a group, and written
+    under ``out``, so that places hold when a task runs again.
+    """
+    keys = [group, *order]
+    (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(out))
+    rows = rows.sparkSession.read.parquet(out).withColumn("_task", F.shiftright("_row", 33))
+    runs = rows.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(group, "_task", F.sum("_n").over(whole).alias("n"),
+                       (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(runs, [group, "_task"]).withColumn("at", F.col("_row") + F.col("_shift")).drop(
+        "_row", "_task", "_shift")
