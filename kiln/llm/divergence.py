@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +31,12 @@ BLOCK = 1 << 20
 #: A-Z to lower case and any other ASCII character that is no letter to a space.
 _LETTERS = bytes(c | 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 
-_STRIPES = pa.schema([("lang", pa.string()), ("term", pa.string()), ("n_docs", pa.int64()),
-                      ("counts", pa.map_(pa.string(), pa.int64()))])
-_STRIPES_SQL = "lang string, term string, n_docs long, counts map<string, long>"
 _SCORES = pa.schema([("lang", pa.string()), ("source", pa.string()), ("part", pa.string()), ("item", pa.string()),
                      ("value", pa.int64())])
 _SCORES_SQL = "lang string, source string, part string, item string, value long"
 
 #: Term to its number of documents and its occurrences by source.
-Stripes = dict[bytes, tuple[int, Counter[str]]]
+Stripes = dict[bytes, list]
 
 
 def terms(text: str) -> list[bytes]:
@@ -47,53 +44,50 @@ def terms(text: str) -> list[bytes]:
     return text.encode().translate(_LETTERS).split()
 
 
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [[] for _ in schema]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of all documents of a task."""
     stripes: dict[str, Stripes] = {}
-
-    def spilled() -> pa.RecordBatch:
-        rows = [(lang, term.decode(), n, list(counts.items()))
-                for lang, of_lang in stripes.items() for term, (n, counts) in of_lang.items()]
-        stripes.clear()
-        return _table(rows, _STRIPES)
-
     for batch in batches:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             of_lang = stripes.setdefault(lang, {})
             for term, n in Counter(terms(text)).items():
-                n_docs, counts = of_lang.get(term) or (0, {})
-                counts[source] = counts.get(source, 0) + n
-                of_lang[term] = n_docs + 1, counts
+                stripe = of_lang.get(term)
+                if stripe is None:
+                    of_lang[term] = [1, {source: n}]
+                else:
+                    stripe[0] += 1
+                    counts = stripe[1]
+                    counts[source] = counts.get(source, 0) + n
             if sum(map(len, stripes.values())) > HELD_STRIPES:
-                yield spilled()
-    yield spilled()
+                yield from map(_striped, stripes.items())
+                stripes.clear()
+    yield from map(_striped, stripes.items())
+
+
+def _striped(stripes: tuple[str, Stripes]) -> pa.RecordBatch:
+    lang, of_lang = stripes
+    counts = [counts for _, counts in of_lang.values()]
+    ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+    return pa.RecordBatch.from_arrays([
+        pa.array([lang], pa.string()).take(pa.array(np.zeros(len(of_lang), np.int32))),
+        pa.array(list(of_lang), pa.binary()),
+        pa.array([n for n, _ in of_lang.values()], pa.int64()),
+        pa.MapArray.from_arrays(ends, pa.array(list(chain.from_iterable(counts)), pa.string()),
+                                pa.array([n for c in counts for n in c.values()], pa.int64())),
+    ], names=["lang", "term", "n_docs", "counts"])
 
 
 def merged_stripes(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang, term, n_docs, counts`` of terms in at least ``min_docs`` documents of a language."""
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        kept = []
-        for (lang, term), stripes in groupby(rows, key=lambda row: row[:2]):
-            n_docs, counts = 0, Counter()
-            for _, _, n, of_source in stripes:
-                n_docs += n
-                for source, count in of_source:
-                    counts[source] += count
-            if n_docs >= min_docs:
-                kept.append((lang, term, n_docs, list(counts.items())))
-            if len(kept) == 10_000:
-                yield _table(kept, _STRIPES)
-                kept = []
-        yield _table(kept, _STRIPES)
-
-    return (docs.select("lang", "source", "text").mapInArrow(_fold, _STRIPES_SQL)
-            .repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, _STRIPES_SQL))
+    stripes = docs.select("lang", "source", "text").mapInArrow(
+        _fold, "lang string, term binary, n_docs long, counts map<string, long>").repartition("lang", "term")
+    # One row for each source of a stripe; the first one brings the stripe's documents.
+    rows = stripes.select("lang", "term", "n_docs", F.posexplode("counts").alias("nth", "source", "n"))
+    sums = rows.groupBy("lang", "term", "source").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("nth") == 0, F.col("n_docs")).otherwise(0)).alias("n_docs"))
+    merged = sums.groupBy("lang", "term").agg(
+        F.sum("n_docs").alias("n_docs"), F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("counts"))
+    return merged.where(F.col("n_docs") >= min_docs).withColumn("term", F.col("term").cast("string"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, n_terms: int) -> np.ndarray:
@@ -110,6 +104,11 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
+def _scores(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in _SCORES]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SCORES)], schema=_SCORES)
+
+
 def _diverge(top: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Divergences of the task's terms: sums by pair of sources, and each source's ``top`` terms."""
     pairs: dict[str, np.ndarray] = {}
@@ -138,11 +137,11 @@ def _diverge(top: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     more = [(-value, part[k][4]) for value, k in zip(values, over.tolist())]
                     best[lang, source] = heapq.nsmallest(top, best.get((lang, source), []) + more)
     rows = [(lang, source, "term", term, -value) for (lang, source), found in best.items() for value, term in found]
-    yield _table(rows, _SCORES)
+    yield _scores(rows)
     for lang, sums in pairs.items():
         for source, values in zip(names[lang], sums):
-            yield _table([(lang, source, "pair", item, value)
-                          for item, value in zip(names[lang], values.tolist()) if item != source], _SCORES)
+            yield _scores([(lang, source, "pair", item, value)
+                           for item, value in zip(names[lang], values.tolist()) if item != source])
 
 
 def source_divergence(docs: DataFrame, out: str, min_docs: int = 10, top: int = 10) -> DataFrame:
