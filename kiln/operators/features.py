@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.stats import exact_medians
+
 
 def _stats_struct(df: DataFrame, exprs: Mapping[str, Column]) -> Column:
     """A scalar subquery returning one struct of whole-table aggregates."""
@@ -73,10 +75,12 @@ def impute(df: DataFrame, cols: Sequence[str], how: str = "mean",
     only suits fills that are whole numbers.
     """
     basis = df if over is None else over
-    agg = F.avg if how == "mean" else F.median
-    if how not in ("mean", "median"):
+    if how == "mean":
+        s = _stats_struct(basis, {c: F.avg(F.col(c).cast("double")) for c in cols})
+    elif how == "median":
+        s = {c: F.lit(m).cast("double") for c, m in exact_medians(basis, cols).items()}
+    else:
         raise ValueError("how must be 'mean' or 'median'")
-    s = _stats_struct(basis, {c: agg(F.col(c).cast("double")) for c in cols})
     widen = set(cols if as_double is None else as_double)
     filled = {}
     for c in cols:

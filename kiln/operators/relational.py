@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def select_by_type(df: DataFrame, kind: str) -> list[str]:
 
 
 def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a null in any of ``cols`` (all columns by default)."""
-    return df.na.drop("any", subset=list(cols) if cols else None)
+    """Remove rows with a null in any of ``cols`` (all columns by default); NaN is a value."""
+    return df.where(reduce(Column.__and__, [F.col(f"`{c}`").isNotNull() for c in cols or df.columns]))
 
 
 def map_values(value: Column | str, mapping: Mapping[str, object]) -> Column:

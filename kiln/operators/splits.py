@@ -112,6 +112,14 @@ def split_stratified(df: DataFrame, id_col: str, label_col: str, train_size: flo
                       first="train", rest="test", out_col=out_col)
 
 
+def assign_folds(df: DataFrame, id_col: str, folds: int, seed: int | str, out_col: str = "fold") -> DataFrame:
+    """Deal the rows, in their seeded order, to ``folds`` parts whose sizes differ by one row at most."""
+    keyed = _keyed(df, id_col, seed)
+    offsets = _bucket_offsets(keyed, []).select(_B, _BEFORE)
+    placed = keyed.join(offsets, _B)
+    return placed.withColumn(out_col, (_rank_within(placed, [], id_col) % folds).cast("int")).select(*df.columns, out_col)
+
+
 def assign_batches(df: DataFrame, id_col: str, size: int, epochs: Sequence[int], seed: int | str,
                    drop_singleton: bool = False) -> DataFrame:
     """Per epoch, order the rows by a hash of (seed, epoch, id) and give the row

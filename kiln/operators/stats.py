@@ -27,12 +27,60 @@ def unpivot_columns(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
     return typed.unpivot(list(ids), list(cols), name_col, value_col)
 
 
+#: Parts that a range of values is cut into on each pass for a median.
+RANGE_PARTS = 4096
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    """Each column's median over its non-null values, None without any.
+
+    Each pass counts the rows in equal parts of a range of values, and the next
+    one looks only at the part with the middle ranks, until it is one value.
+    No task sorts the values or holds a counter for each, whatever their number.
+    """
+    values = unpivot_columns(df, cols).where("value IS NOT NULL")
+    found = values.groupBy("column").agg(
+        F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
+    medians: dict[str, float | None] = dict.fromkeys(cols)
+    # Range and the places of the two middle values in it.
+    ranges = {r["column"]: (r["lo"], r["hi"], (r["n"] - 1) // 2, r["n"] // 2) for r in found}
+    while True:
+        for c, (lo, hi, _, _) in list(ranges.items()):
+            if lo == hi or lo != lo:
+                medians[c] = lo
+                del ranges[c]
+        if not ranges:
+            return medians
+        bounds = df.sparkSession.createDataFrame(
+            [(c, lo, hi) for c, (lo, hi, _, _) in ranges.items()], "column string, lo double, hi double")
+        share = (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))
+        # Both ends are parts of their own, so that the range gets smaller even if its width is infinite.
+        part = (F.when(F.col("value") == F.col("lo"), -1).when(F.col("value") == F.col("hi"), RANGE_PARTS)
+                .when(F.isnan(share), RANGE_PARTS - 1)
+                .otherwise(F.least(F.floor(share * RANGE_PARTS), F.lit(RANGE_PARTS - 1))))
+        parts: dict[str, list] = {}
+        for r in (values.join(F.broadcast(bounds), "column").where("value BETWEEN lo AND hi")
+                  .groupBy("column", part.cast("int").alias("part"))
+                  .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()):
+            parts.setdefault(r["column"], []).append((r["part"], r["n"], r["lo"], r["hi"]))
+        for c, (_, _, first, second) in list(ranges.items()):
+            for _, n, lo, hi in sorted(parts[c], key=lambda p: p[0]):
+                if first < 0:  # the lower one was the last of the part before
+                    medians[c] = (lower + lo) / 2
+                    del ranges[c]
+                    break
+                if second < n:
+                    ranges[c] = (lo, hi, first, second)
+                    break
+                lower, first, second = hi, first - n, second - n
+
+
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column: n, n_null, mean, exact median, population sd, min, max.
 
-    A single aggregation pass computes every statistic of every column; the
-    exact median keeps one counter per distinct value of the column.
+    One aggregation computes every statistic but the medians, which take a few passes.
     """
+    medians = exact_medians(df, cols)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
@@ -41,7 +89,7 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.count(x).alias("n"),
             F.count_if(x.isNull()).alias("n_null"),
             F.avg(x).alias("mean"),
-            F.median(x).alias("median"),
+            F.lit(medians[c]).cast("double").alias("median"),
             F.stddev_pop(x).alias("sd_pop"),
             F.min(x).alias("min"),
             F.max(x).alias("max"),

@@ -10,6 +10,7 @@ against a plain SQL statement of it.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,11 @@ from kiln.operators.metrics import (
     mean_over_targets,
     squared,
 )
+from kiln.operators.models import fit_hashed_regression
 from kiln.operators.relational import map_values
-from kiln.operators.splits import assign_batches, split_stratified
+from kiln.operators.splits import assign_batches, split_random, split_stratified
 from kiln.operators.stats import class_weights
+from kiln.session import output_dir
 from kiln.sources.tables import read_table
 
 # Owner texts and their class codes, in rank order.
@@ -36,6 +39,7 @@ N_OWNER = len(OWNER_CLASSES)
 CATEGORIES = ["brand", "fuel", "transmission", "seller_type"]
 EMBED_WIDTH = 8
 REFERENCE_YEAR = 2021
+PRICE_FEATURES = ["brand", "year", "km_driven", "fuel", "seller_type", "transmission", "owner"]
 BATCH_SIZE, BATCH_EPOCHS, SEED = 16, (0, 1, 2), 0
 
 
@@ -196,6 +200,41 @@ def car_price_huber(spark: SparkSession, base_dir: str) -> DataFrame:
     return mean_over_targets(kept_offers(spark, base_dir), price_errors(), huber(1.0)).withColumnRenamed("value", "huber")
 
 
+def save_price_model(priced: DataFrame, path: str, seed: int = SEED) -> None:
+    """Fit and save a model of the price's logarithm, so that errors count in proportion."""
+    fit_hashed_regression(priced.withColumn("log_price", F.log1p("selling_price")), PRICE_FEATURES, "log_price",
+                          seed=seed).write().save(path)
+
+
+def predict_prices(offers: DataFrame, path: str) -> DataFrame:
+    """``offers`` with the saved model's ``predicted_price``, in the currency of the offers."""
+    scored = PipelineModel.load(path).transform(offers)
+    return scored.withColumn("predicted_price", F.expm1("prediction")).select(*offers.columns, "predicted_price")
+
+
+def car_missing_price_prediction(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Prices for the offers without one, and for the priced offers held out to check the model.
+
+    The mean absolute error over the held-out offers is written beside the
+    model, with that of always saying their mean price.
+    """
+    target = output_dir(spark, "car_missing_price_prediction", out)
+    offers = read_table(spark, base_dir, "car_offers")
+    priced = split_random(offers.where("selling_price IS NOT NULL"), "offer_id", seed=SEED, train_size=0.7)
+    save_price_model(priced.where("split = 'train'"), f"{target}/model")
+    asked = priced.where("split = 'test'").withColumnRenamed("split", "part").unionByName(
+        offers.where("selling_price IS NULL").withColumn("part", F.lit("unpriced")))
+    predict_prices(asked, f"{target}/model").select(
+        "offer_id", "part", F.col("selling_price").cast("long"), "predicted_price").write.parquet(f"{target}/prices")
+    prices = spark.read.parquet(f"{target}/prices")
+
+    test = prices.where("part = 'test'")
+    mean = test.agg(F.avg("selling_price")).scalar()
+    test.agg(F.count("*").alias("n"), F.avg(F.abs(F.col("selling_price") - F.col("predicted_price"))).alias("mean_error"),
+             F.avg(F.abs(F.col("selling_price") - mean)).alias("mean_error_of_mean")).write.parquet(f"{target}/errors")
+    return prices
+
+
 # --- reference SQL ---------------------------------------------------------
 
 _OWNERS = """

@@ -17,7 +17,7 @@ from kiln.operators.relational import top_k
 from kiln.operators.stats import group_volatility
 from kiln.session import output_dir
 from kiln.sources.schemas import PRICE_TABLE
-from kiln.sources.tables import read_csv_output, read_table, sink_csv
+from kiln.sources.tables import read_csv, read_table, sink_csv
 
 KEY = ["fund_symbol", "price_date"]
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
@@ -150,7 +150,7 @@ def fund_volatility_screen(spark: SparkSession, base_dir: str, out: str | None =
     target = output_dir(spark, "fund_volatility_screen", out)
     screen = volatility_screen(load_clean_prices(spark, base_dir, WINDOW_START, WINDOW_END))
     sink_csv(screen.select(*[f.name for f in PRICE_TABLE.fields]), target)
-    return read_csv_output(spark, target, PRICE_TABLE)
+    return read_csv(spark, target, PRICE_TABLE)
 
 
 def fund_monthly_volatility(spark: SparkSession, base_dir: str) -> DataFrame:

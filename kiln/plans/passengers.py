@@ -16,7 +16,8 @@ from kiln.operators.features import impute, one_hot_dummies, pca_project
 from kiln.operators.relational import column_kind, drop_nulls, map_values
 from kiln.operators.stats import column_stats, histogram
 from kiln.session import output_dir
-from kiln.sources.tables import read_csv_output, read_table, sink_csv
+from kiln.sources.schemas import PASSENGERS
+from kiln.sources.tables import read_csv, read_table, sink_csv
 
 NUMERIC = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
 # Exact texts that code sex; anything else (other case, spaces, words) is unknown.
@@ -68,7 +69,7 @@ def _clean_job(spark: SparkSession, base_dir: str, method: str, out: str | None)
     target = output_dir(spark, f"passenger_clean_{method}", out)
     processed = clean(read_table(spark, base_dir, "passengers"), method)
     sink_csv(processed, target)
-    return read_csv_output(spark, target, PROCESSED)
+    return read_csv(spark, target, PROCESSED)
 
 
 def passenger_clean_median(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -83,6 +84,13 @@ def passenger_clean_drop(spark: SparkSession, base_dir: str, out: str | None = N
     return _clean_job(spark, base_dir, "drop", out)
 
 
+def passenger_csv_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the manifest as CSV files and load it from them, with every value as it was."""
+    target = output_dir(spark, "passenger_csv_ingest", out)
+    sink_csv(read_table(spark, base_dir, "passengers"), target)
+    return read_csv(spark, target, PASSENGERS)
+
+
 def passenger_column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return column_stats(read_table(spark, base_dir, "passengers"), NUMERIC)
 

@@ -3,6 +3,7 @@ of tree, forest, boosting and kernel-SVM classifiers on held-out days."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +12,15 @@ from kiln.operators.metrics import accuracy
 from kiln.operators.models import (
     assemble,
     fit_boosted_trees,
+    fit_coded_forest,
     fit_decision_tree,
     fit_random_forest,
     fit_rbf_svm,
+    side_by_side,
 )
 from kiln.operators.relational import drop_nulls
 from kiln.operators.splits import split_random
-from kiln.session import materialize
+from kiln.session import materialize, output_dir
 from kiln.sources.tables import read_table
 
 TEXT = ["outlook", "temperature", "humidity", "wind", "decision"]
@@ -60,13 +63,6 @@ def compare_classifiers(split: DataFrame, seed: int = 0) -> DataFrame:
     data = assemble(filled, FEATURES)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    models = {
-        "decision_tree": fit_decision_tree(train, impurity="entropy", seed=seed),
-        "random_forest": fit_random_forest(train, trees=100, seed=seed),
-        "boosted_trees": fit_boosted_trees(train, n_classes=2, rounds=100, depth=6, step=0.3,
-                                           seed=seed),
-    }
-    scored = {name: m.transform(test) for name, m in models.items()}
     # The SVM sees features standardized over train rows; gamma follows the
     # library default 1 / (d * variance of those features).
     z = standardize(filled, FEATURES, over=filled.where(F.col("split") == "train"))
@@ -74,8 +70,15 @@ def compare_classifiers(split: DataFrame, seed: int = 0) -> DataFrame:
     ztrain = zdata.where(F.col("split") == "train")
     var = ztrain.select(F.explode(F.array(*FEATURES)).alias("v")).agg(F.var_pop("v")).first()[0]
     gamma = 1.0 / (len(FEATURES) * var) if var else 1.0 / len(FEATURES)
-    svm = fit_rbf_svm(ztrain, n_features=len(FEATURES), gamma=gamma, c=1.0, seed=seed)
-    scored["svm_rbf"] = svm.transform(zdata.where(F.col("split") == "test"))
+    fits = {
+        "decision_tree": lambda: fit_decision_tree(train, impurity="entropy", seed=seed),
+        "random_forest": lambda: fit_random_forest(train, trees=100, seed=seed),
+        "boosted_trees": lambda: fit_boosted_trees(train, n_classes=2, rounds=100, depth=6, step=0.3, seed=seed),
+        "svm_rbf": lambda: fit_rbf_svm(ztrain, n_features=len(FEATURES), gamma=gamma, c=1.0, seed=seed),
+    }
+    tables = {"svm_rbf": zdata.where(F.col("split") == "test")}
+    scored = {name: model.transform(tables.get(name, test))
+              for name, model in zip(fits, side_by_side(list(fits.values())))}
     parts = [accuracy(df, "label", "prediction").select(
         F.lit(name).alias("model"), F.col("n").alias("n_test"), "accuracy")
         for name, df in scored.items()]
@@ -91,6 +94,29 @@ def weather_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare_classifiers(split)
 
 
+def save_weather_model(spark: SparkSession, base_dir: str, path: str, seed: int = 0) -> None:
+    """Fit codes, mean codes and a forest of 100 trees on the train days, and save them as one object."""
+    days = complete_days(spark, base_dir)
+    train = split_random(days, "day", seed=0, test_size=0.4).where("split = 'train'")
+    fit_coded_forest(train, FEATURES, LABEL, trees=100, seed=seed).write().save(path)
+
+
+def decide_days(days: DataFrame, path: str) -> DataFrame:
+    """The saved model's codes and decision for every day, whatever other days there are."""
+    return PipelineModel.load(path).transform(days.select("day", *FEATURES)).select(
+        "day", *[F.col(f"{c}_code").alias(c) for c in FEATURES], F.col("predicted").alias("prediction"))
+
+
+def weather_saved_model_scoring(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Save the fitted model, load it again and decide every day, also those with missing readings."""
+    target = output_dir(spark, "weather_saved_model_scoring", out)
+    save_weather_model(spark, base_dir, f"{target}/model")
+    scores = decide_days(read_table(spark, base_dir, "weather_days"), f"{target}/model")
+    scores.join(weather_split(spark, base_dir), "day", "left").select(
+        "day", "split", *FEATURES, "prediction").write.parquet(f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
 # --- reference SQL ---------------------------------------------------------
 
 _COMPLETE = """

@@ -24,6 +24,21 @@ PRICE_TABLE = T.StructType([
     T.StructField("volume", T.LongType()),
 ])
 
+PASSENGERS = T.StructType([
+    T.StructField("passenger_id", T.LongType()),
+    T.StructField("survived", T.IntegerType()),
+    T.StructField("pclass", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("sex", T.StringType()),
+    T.StructField("age", T.DoubleType()),
+    T.StructField("sibsp", T.IntegerType()),
+    T.StructField("parch", T.IntegerType()),
+    T.StructField("ticket", T.StringType()),
+    T.StructField("fare", T.DoubleType()),
+    T.StructField("cabin", T.StringType()),
+    T.StructField("embarked", T.StringType()),
+])
+
 TELCO_TEXT = [
     "customer_id", "gender", "partner", "dependents", "phone_service", "multiple_lines",
     "internet_service", "online_security", "online_backup", "device_protection",
@@ -70,6 +85,7 @@ TRAINING_LOG = T.StructType([
 
 DECLARED = {
     "fund_prices": FUND_PRICES,
+    "passengers": PASSENGERS,
     "telco_customers": TELCO_CUSTOMERS,
     "training_log": TRAINING_LOG,
 }

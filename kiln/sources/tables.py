@@ -67,22 +67,47 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     ])
 
 
+#: What an unquoted empty cell reads as.  Escaping keeps text from ever looking like it.
+_NULL_CELL = "\\N"
+
+
 def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a headed CSV folder (one file per partition, no row index)."""
-    (df.write.mode(mode).option("header", True).option("escape", '"')
+    """Write a headed CSV folder (one file per partition, no row index) that loses nothing.
+
+    A null is an empty cell and an empty text is ``""``.  In texts, backslashes and
+    line breaks are written as ``\\\\``, ``\\n`` and ``\\r``, so that every row is one line
+    and large files can be read in parts.  :func:`read_csv` turns them back.
+    """
+    cells = []
+    for field in df.schema.fields:
+        cell = F.col(f"`{field.name}`").cast("string")
+        for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+            cell = F.replace(cell, F.lit(plain), F.lit(escaped))
+        cells.append(cell.alias(field.name))
+    # A line that is one empty cell would be skipped as blank.
+    null = _NULL_CELL if len(cells) == 1 else ""
+    (df.select(*cells).write.mode(mode).option("header", True).option("escape", '"').option("nullValue", null)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
-def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a folder written by :func:`sink_csv` with its known schema."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a folder written by :func:`sink_csv` as columns of the declared types.
 
-
-def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    df.write.mode(mode).parquet(path)
-    return path
+    A cell that isn't of its column's type, or a row with other columns, is an error.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (spark.read.schema(text).option("header", True).option("enforceSchema", False).option("escape", '"')
+           .option("nullValue", _NULL_CELL).option("mode", "FAILFAST").csv(path))
+    cells = []
+    for field in schema.fields:
+        cell = F.col(f"`{field.name}`")
+        # Every backslash of the text is a pair, so what lies between pairs holds line breaks only.
+        parts = F.transform(F.split(cell, r"\\\\", -1), lambda p: F.replace(
+            F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+        whole = F.when(F.contains(cell, F.lit("\\")), F.array_join(parts, "\\")).otherwise(cell)
+        cells.append(whole.cast(field.dataType).alias(field.name))
+    return raw.select(*cells)
 
 
 def newest_version(spark: SparkSession, folder: str) -> int | None:

@@ -1,10 +1,13 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.operators import features
+from kiln.operators.relational import drop_nulls
 from kiln.operators.stats import histogram
 from kiln.plans import passengers as P
-from kiln.sources.tables import read_csv_output, sink_csv
+from kiln.sources.tables import read_csv, scan_csv, sink_csv
 from tests.oracle import assert_matches_sql
 
 
@@ -119,9 +122,41 @@ def test_cleaning_without_one_port_keeps_all_columns(spark, sf_small):
     assert P.clean(raw, "median").where("NOT embarked_Q AND NOT embarked_S").count() == 0
 
 
-def test_csv_keeps_spaces_quotes_and_line_breaks(spark, scratch_dir):
+def test_csv_changes_no_value(spark, scratch_dir):
     # Made-up cells with everything that CSV readers tend to change.
-    cells = [" A ", 'say "hi", he said', "two\nlines", "back\\slash", None]
-    rows = spark.createDataFrame(list(enumerate(cells)), "id long, text string")
-    path = sink_csv(rows, f"{scratch_dir}/csv")
-    assert dict(read_csv_output(spark, path, rows.schema).collect()) == dict(enumerate(cells))
+    cells = [None, "", " ", " A ", "\t", 'say "hi", he said', '"', '""', ",", "two\nlines", "\r\n", "\r", "\n", "back\\slash", "\\",
+             "\\\\", "\\n", "\\\n", "\n\\", "\\N", "\\\\N", "NA", "null", "NULL", "NaN", "nan", "#1", "a\u2028b", "\x00", "\x85", "\ufeff", "é 漢 😀", "x" * 5000]
+    numbers = [None, 0.1, float("nan"), float("inf"), -float("inf"), 1e-320, -0.0, 123456789.123456789, 2.0**60]
+    rows = [(i, cell, numbers[i % len(numbers)], cell) for i, cell in enumerate(cells)]
+    schema = "id long, text string, number double, last string"
+    first = spark.createDataFrame(rows, schema)
+    for k in range(2):  # the second time from the first result
+        path = sink_csv(first, f"{scratch_dir}/{k}")
+        first = read_csv(spark, path, first.schema)
+        assert sorted(map(repr, first.collect())) == sorted(map(repr, spark.createDataFrame(rows, schema).collect()))
+
+
+def test_csv_of_one_column_keeps_nulls_and_empty_tables(spark, scratch_dir):
+    rows = spark.createDataFrame([(None,), ("",), ("a",), (None,)], "text string")
+    got = read_csv(spark, sink_csv(rows, f"{scratch_dir}/some"), rows.schema).collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, rows.collect()))
+    assert read_csv(spark, sink_csv(rows.where("false"), f"{scratch_dir}/none"), rows.schema).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_manifest_comes_back_from_csv_as_it_was(spark, data_root, folder):
+    got = P.passenger_csv_ingest(spark, f"{data_root}/{folder}")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, spark.read.parquet(f"{data_root}/{folder}/passengers.parquet").collect()))
+
+
+def test_foreign_csv_with_missing_words(spark, scratch_dir):
+    path = f"{scratch_dir}/foreign.csv"
+    with open(path, "w") as file:  # made up for the test
+        file.write('id,age,name\n1,NA,"Doe, ""J"""\n2,4.5,\n3,old,null\n')
+    got = scan_csv(spark, path, T.StructType.fromDDL("id long, age double, name string")).collect()
+    assert [tuple(r) for r in got] == [(1, None, 'Doe, "J"'), (2, 4.5, None), (3, None, None)]
+
+
+def test_dropping_nulls_keeps_nan(spark):
+    rows = spark.createDataFrame([(1, float("nan")), (2, None), (3, 1.0)], "id long, x double")
+    assert [r["id"] for r in drop_nulls(rows).collect()] == [1, 3]
