@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,15 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` names it.
+
+    Spark evaluates an array expression again wherever an element function
+    names it; as the one element of another array it is a variable there.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def spread(value: Column, like: Column) -> Column:
     """``value`` repeated once per element of ``like``.
 
@@ -51,7 +62,3 @@ def one_hot(index: Column | str, k: int) -> Column:
     """Array of ``k`` ints: 1 at ``index``, 0 elsewhere (all 0 when out of range)."""
     i = _c(index)
     return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda j: F.when(j == i, 1).otherwise(0))
-
-
-def array_sum(a: Column | str) -> Column:
-    return F.aggregate(_c(a), F.lit(0.0), lambda acc, x: acc + x)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.ranks import ranked
 from kiln.operators.stats import exact_medians
 
 
@@ -97,8 +98,7 @@ def code_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], list(cols), "column", "value").where(F.col("value").isNotNull()).distinct()
     # Binary collation compares UTF-8 bytes, which orders like code points.
-    w = Window.partitionBy("column").orderBy("value")
-    return long.select("column", (F.row_number().over(w) - 1).cast("int").alias("code"), "value")
+    return ranked(long, "column", ["value"]).select("column", F.col("at").cast("int").alias("code"), "value")
 
 
 def apply_codes(df: DataFrame, dictionary: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ processes a whole batch of images with numpy array operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -102,6 +104,8 @@ def max_pool2d(x: np.ndarray, size: int, stride: int, pad: int) -> np.ndarray:
     """Max pool over (B, C, H, W); padded places hold minus infinity, so they are never chosen."""
     b, c, h, w = x.shape
     oh, ow = (h + 2 * pad - size) // stride + 1, (w + 2 * pad - size) // stride + 1
+    if oh < 1 or ow < 1:
+        return np.empty((b, c, 0, 0))
     framed = np.full((b, c, h + 2 * pad, w + 2 * pad), -np.inf)
     framed[:, :, pad:pad + h, pad:pad + w] = x
     out = np.full((b, c, oh, ow), -np.inf)
@@ -124,19 +128,29 @@ def conv_relu_pool_batch(images: np.ndarray, kernel: np.ndarray, pad: int = 1,
     return pooled.reshape(images.shape[0], -1)
 
 
-def conv_features(chw: Column, channels: int, height: int, width: int, kernel: np.ndarray) -> Column:
-    """Flattened conv-ReLU-pool map of every image of one fixed shape."""
-    kernel = np.asarray(kernel, dtype=np.float64)
+def averaging_kernel(channels: int, side: int = 3) -> np.ndarray:
+    """A ``side`` x ``side`` kernel that averages over all channels."""
+    return np.full((channels, side, side), 1.0 / (channels * side * side))
+
 
+def conv_features(chw: Column, channels: Column, height: Column, width: Column,
+                  kernel: Callable[[int], np.ndarray] = averaging_kernel) -> Column:
+    """Flattened conv-ReLU-pool map of every image, whatever its shape.
+
+    ``kernel`` gives the weights for a number of channels.  Images of one shape
+    in an Arrow batch are worked on together; one too small to pool has an empty map.
+    """
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def features(batch: pd.Series) -> pd.Series:
-        if len(batch) == 0:
-            return pd.Series([], dtype=object)
-        stacked = np.stack([np.asarray(a, dtype=np.float64) for a in batch])
-        maps = conv_relu_pool_batch(stacked.reshape(-1, channels, height, width), kernel)
-        return pd.Series(list(maps))
-
-    return features(chw)
+    def features(batch: pd.Series, c: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
+        maps = pd.Series([None] * len(batch), dtype=object)
+        shapes = pd.DataFrame({"c": c, "h": h, "w": w}).reset_index(drop=True)
+        for shape, rows in shapes.groupby(["c", "h", "w"]).indices.items():
+            images = np.stack([np.asarray(batch.iloc[i], dtype=np.float64) for i in rows]).reshape(-1, *shape)
+            for i, found in zip(rows, conv_relu_pool_batch(images, kernel(shape[0]))):
+                maps.iloc[i] = found
+        return maps
+
+    return features(chw, channels, height, width)
 
 
 def mean_value(values: Column) -> Column:

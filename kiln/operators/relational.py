@@ -76,11 +76,6 @@ def head_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def attach_columns(df: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Attach ``other``'s columns by key, never by row position."""
-    return df.join(other, on, how)
-
-
 def decode_labels(df: DataFrame, code_col: str, dictionary: DataFrame, key: str, value: str,
                   out_col: str) -> DataFrame:
     """Add ``out_col``, the dictionary value of each row's code (null when unknown)."""

@@ -4,15 +4,17 @@ Shifting, padding and position vectors are array expressions.  Lookups
 against a vocabulary either hold it in every task as an array indexed by
 token id, when a first pass shows its ids are dense and few enough, or join
 the exploded tokens with it.
-Attention pairs every position of a sequence with the positions before it,
-which is a join on the sequence id followed by a softmax window over keys.
+Attention pairs every position of a sequence with those before it inside the
+sequence's own row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.arrays import let, spread
+
 # Vocabularies up to this many rows may be held in every task.
 MAX_MAP_ROWS = 200_000
 
@@ -54,23 +56,22 @@ def dot(a: Column, b: Column, width: int) -> Column:
     return sum((a[i] * b[i] for i in range(1, width)), a[0] * b[0])
 
 
-def causal_attention(embedded: DataFrame, key: str, width: int, pos: str = "pos",
-                     vector: str = "embedding") -> DataFrame:
-    """Weights of every query position over itself and earlier key positions.
+def causal_attention(vectors: Column, width: int) -> Column:
+    """For each position of an array of vectors, its weights over itself and earlier positions.
 
-    score = q . k / sqrt(width) with identity projections; the softmax runs
-    over the keys of one query.  The join and the window are both keyed by
-    the sequence id, so the window reuses the join's partitioning.
+    score = q . k / sqrt(width) with identity projections; the softmax runs over
+    the keys of one query.  Everything happens inside the row.
     """
-    q = embedded.select(key, F.col(pos).alias("q_pos"), F.col(vector).alias("_q"))
-    k = embedded.select(key, F.col(pos).alias("k_pos"), F.col(vector).alias("_k"))
-    pairs = q.join(k, key).where(F.col("k_pos") <= F.col("q_pos"))
-    score = dot(F.col("_q"), F.col("_k"), width) / F.lit(float(width) ** 0.5)
-    per_query = Window.partitionBy(key, "q_pos")
-    scored = pairs.select(key, "q_pos", "k_pos", score.alias("_s"))
-    shifted = scored.withColumn("_e", F.exp(F.col("_s") - F.max("_s").over(per_query)))
-    return shifted.select(key, F.col("q_pos").cast("int"), F.col("k_pos").cast("int"),
-                          (F.col("_e") / F.sum("_e").over(per_query)).alias("weight"))
+    def weights(all_: Column) -> Column:
+        def over_keys(q: Column, at: Column) -> Column:
+            scores = F.transform(F.slice(all_, 1, at + 1), lambda k: dot(q, k, width) / F.lit(float(width) ** 0.5))
+            powers = let(scores, lambda s: F.zip_with(s, spread(F.array_max(s), s), lambda x, m: F.exp(x - m)))
+            return let(powers, lambda e: F.zip_with(
+                e, spread(F.aggregate(e, F.lit(0.0), lambda total, x: total + x), e), lambda x, total: x / total))
+
+        return F.transform(all_, over_keys)
+
+    return let(vectors, weights)
 
 
 def dense_vocabulary(vocabulary: DataFrame, key: str, value: str) -> Column | None:

@@ -133,7 +133,7 @@ def assign_batches(df: DataFrame, id_col: str, size: int, epochs: Sequence[int],
         "epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
     keyed = _keyed(per_epoch, id_col, seed, parts=["epoch"])
     offsets = _bucket_offsets(keyed, ["epoch"])
-    placed = keyed.join(F.broadcast(offsets), ["epoch", _B], "inner")
+    placed = keyed.join(offsets, ["epoch", _B])
     ranked = placed.withColumn(_RANK, _rank_within(placed, ["epoch"], id_col))
     out = ranked.select(
         F.col("epoch").cast("int").alias("epoch"), id_col,

@@ -9,7 +9,6 @@ its mean brightness only, which lets every evaluation job be checked in SQL.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +21,13 @@ from kiln.operators.images import (
     normalize_channels,
     split_valid_images,
 )
-from kiln.operators.relational import top_k
+from kiln.operators.relational import decode_labels, top_k
 from kiln.operators.splits import split_stratified
 from kiln.operators.stats import class_counts, class_weights
 from kiln.session import output_dir
 from kiln.sources.tables import read_table
 
 N_CLASSES = 67
-SIDE, CHANNELS = 28, 3
-# The fixed averaging kernel: 3 x 3 over all three channels, every weight 1/27.
-AVERAGING_KERNEL = np.full((CHANNELS, 3, 3), 1.0 / 27.0)
 AUDIT_ROWS = 9
 LOG_EPS = 1e-8
 
@@ -73,11 +69,10 @@ def fruit_channel_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fruit_conv_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature maps of the valid 28 x 28 x 3 images."""
-    chw = to_chw(valid_images(spark, base_dir)).where(
-        (F.col("height") == SIDE) & (F.col("width") == SIDE) & (F.col("channels") == CHANNELS))
-    return chw.select("image_id", conv_features(F.col("chw"), CHANNELS, SIDE, SIDE,
-                                                AVERAGING_KERNEL).alias("features"))
+    """The feature map of every valid image, under a kernel that averages 3 x 3 pixels over all channels."""
+    chw = to_chw(valid_images(spark, base_dir))
+    return chw.select("image_id", conv_features(
+        F.col("chw"), F.col("channels"), F.col("height"), F.col("width")).alias("features"))
 
 
 def fruit_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,9 +102,9 @@ def fruit_prediction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         "image_id", "label", argmax(stand_in_logits()).alias("prediction"),
         (-F.col("image_id")).alias("_order")), "_order", AUDIT_ROWS)
     names = read_table(spark, base_dir, "fruit_labels")
-    truth = names.select("label", F.col("name").alias("true_name"))
-    guess = names.select(F.col("label").alias("prediction"), F.col("name").alias("predicted_name"))
-    return (shown.join(F.broadcast(truth), "label", "left").join(F.broadcast(guess), "prediction", "left")
+    named = decode_labels(shown, "label", names, "label", "name", "true_name")
+    named = decode_labels(named, "prediction", names, "label", "name", "predicted_name")
+    return (named
             .select("image_id", "label", "true_name", "prediction", "predicted_name",
                     (F.col("prediction") == F.col("label")).alias("correct")))
 

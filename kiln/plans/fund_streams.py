@@ -19,7 +19,7 @@ from kiln.plans.funds import KEY, validate_prices
 from kiln.session import output_dir
 from kiln.sources.schemas import FUND_PRICES, PRICE_TABLE
 from kiln.sources.tables import stream_path, stream_table
-from kiln.streaming.changelog import changelog_writer, latest_rows, run_until_caught_up
+from kiln.streaming.changelog import changelog_writer, fold_changes, run_until_caught_up
 
 VOLATILITY = T.StructType([
     T.StructField("fund_symbol", T.StringType()),
@@ -63,7 +63,7 @@ def volatility_stream(spark: SparkSession, source: str, target: str,
         per_fund.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(f"{target}/changes"))
         .option("checkpointLocation", f"{target}/_checkpoint"))
-    return latest_rows(spark, f"{target}/changes", ["fund_symbol"], VOLATILITY)
+    return fold_changes(spark, f"{target}/changes", ["fund_symbol"], VOLATILITY)
 
 
 def fund_prices_stream_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

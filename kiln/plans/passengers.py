@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.operators.features import impute, one_hot_dummies, pca_project
-from kiln.operators.relational import column_kind, drop_nulls, map_values
+from kiln.operators.relational import column_kind, drop_nulls, map_values, select_by_type
 from kiln.operators.stats import column_stats, histogram
 from kiln.session import output_dir
 from kiln.sources.schemas import PASSENGERS
@@ -92,7 +92,8 @@ def passenger_csv_ingest(spark: SparkSession, base_dir: str, out: str | None = N
 
 
 def passenger_column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return column_stats(read_table(spark, base_dir, "passengers"), NUMERIC)
+    raw = read_table(spark, base_dir, "passengers")
+    return column_stats(raw, [c for c in select_by_type(raw, "numeric") if c != "passenger_id"])
 
 
 def passenger_histograms(spark: SparkSession, base_dir: str) -> DataFrame:

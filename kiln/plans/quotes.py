@@ -31,8 +31,6 @@ EMBED_DIM = 8
 STAND_IN_MODULUS = 17
 BATCH_SIZE, BATCH_EPOCHS, SEED = 128, (0, 1, 2), 0
 FIRST_ROWS = 600
-# The sequence model: width 64, eight causal attention layers.
-MODEL_WIDTH, MODEL_LAYERS = 64, 8
 LOG_EPS = 1e-8
 
 
@@ -68,12 +66,10 @@ def stand_in_token_vector(token: F.Column) -> list[F.Column]:
     return [((token * (j + 1)) % STAND_IN_MODULUS) / STAND_IN_MODULUS - 0.5 for j in range(EMBED_DIM)]
 
 
-def position_embeddings(tokens_long: DataFrame) -> DataFrame:
-    """``quote_id, pos, embedding``: stand-in token vector plus position vector."""
-    token = stand_in_token_vector(F.col("token"))
-    position = sinusoidal_position(F.col("pos"), EMBED_DIM)
-    return tokens_long.select("quote_id", "pos", F.array(*[(a + b).cast("double") for a, b in
-                                                           zip(token, position)]).alias("embedding"))
+def position_embedding(token: F.Column, pos: F.Column) -> F.Column:
+    """Stand-in token vector plus position vector."""
+    return F.array(*[(a + b).cast("double") for a, b in
+                     zip(stand_in_token_vector(token), sinusoidal_position(pos, EMBED_DIM))])
 
 
 def quote_split_of(valid: DataFrame) -> DataFrame:
@@ -116,11 +112,15 @@ def quote_token_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quote_position_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
-    return position_embeddings(quote_token_long_form(spark, base_dir))
+    return quote_token_long_form(spark, base_dir).select(
+        "quote_id", "pos", position_embedding(F.col("token"), F.col("pos")).alias("embedding"))
 
 
 def quote_attention_first_layer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return causal_attention(quote_position_embedding(spark, base_dir), "quote_id", EMBED_DIM)
+    pairs = next_token_pairs(valid_quotes(spark, base_dir))
+    weights = pairs.select("quote_id", F.posexplode(
+        causal_attention(F.transform("x", position_embedding), EMBED_DIM)).alias("q_pos", "weights"))
+    return weights.select("quote_id", "q_pos", F.posexplode("weights").alias("k_pos", "weight"))
 
 
 def quote_decode_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,12 +150,15 @@ def quote_token_cross_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     top = vocabulary.orderBy(F.col("count").desc(), "token_id").limit(1).select(
         F.col("token_id").alias("_top")).scalar()
     counts = vocabulary.select(F.col("token_id").alias("target"), (F.col("count") / total).alias("_p"))
-    tokens = quote_token_long_form(spark, base_dir).join(counts, "target", "left")
-    w = 1 - F.col("_p")
+    # Equal tokens have equal losses, so they are counted before they meet the vocabulary.
+    tokens = quote_token_long_form(spark, base_dir).groupBy("target").agg(F.count("*").alias("_n")).join(
+        counts, "target", "left")
+    loss = -(1 - F.col("_p")) * F.log(F.col("_p") + F.lit(LOG_EPS))
+    n = F.sum("_n")
     return tokens.agg(
-        F.count(F.lit(1)).alias("n_tokens"),
-        (-F.avg(w * F.log(F.col("_p") + F.lit(LOG_EPS)))).alias("loss"),
-        F.avg((F.col("target") == top).cast("double")).alias("accuracy"))
+        F.coalesce(n, F.lit(0)).alias("n_tokens"),
+        F.try_divide(F.sum(loss * F.col("_n")), F.sum(F.when(loss.isNotNull(), F.col("_n")))).alias("loss"),
+        F.try_divide(F.sum(F.when(F.col("target") == top, F.col("_n")).otherwise(0)).cast("double"), n).alias("accuracy"))
 
 
 # --- reference SQL ---------------------------------------------------------

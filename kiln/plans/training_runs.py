@@ -12,18 +12,14 @@ merging the same rows again changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kiln.session import output_dir
 from kiln.sources.schemas import TRAINING_LOG
 from kiln.sources.tables import newest_version, read_table, stream_path, stream_table
-from kiln.streaming.changelog import changelog_writer, latest_rows, run_until_caught_up
+from kiln.streaming.changelog import changelog_writer, fold_changes, run_until_caught_up
 
 BATCH_KEY = ["run_id", "epoch", "stage", "batch", "metric"]
 EPOCH_KEY = ["run_id", "epoch", "stage", "metric"]
@@ -171,72 +167,20 @@ def training_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- the same epoch table kept current by a stream -------------------------
 
-_STATE = T.StructType([
-    T.StructField("model", T.StringType()),
-    T.StructField("batches", T.ArrayType(T.IntegerType())),
-    T.StructField("logged", T.ArrayType(T.LongType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-    T.StructField("n_rows", T.ArrayType(T.IntegerType())),
-])
-
-
-def _epoch_row(key: tuple, model: str, table: dict[int, tuple[int, float | None, int]]) -> pd.DataFrame:
-    n_rows = sum(r[2] for r in table.values())
-    valued = [(v, n) for _, v, n in table.values() if v is not None]
-    weight = sum(n for _, n in valued)
-    weighted = sum(v * n for v, n in valued) / weight if valued and weight else None
-    mean = sum(v for v, _ in valued) / len(valued) if valued else None
-    run_id, epoch, stage, metric = key
-    return pd.DataFrame([{
-        "run_id": run_id, "model": model, "epoch": int(epoch), "stage": stage, "metric": metric,
-        "n_batches": len(table), "n_rows": int(n_rows), "value_weighted": weighted,
-        "value_mean": mean,
-    }])
-
-
-def _update_epoch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep every batch of one (run, epoch, stage, metric) with its latest row
-    and emit the epoch's metrics.  The state is one entry per batch of the
-    epoch, so it stays small however many rows a run sends."""
-    table: dict[int, tuple[int, float | None, int]] = {}
-    model = None
-    if state.exists:
-        model, b, lg, vals, nr = state.get
-        table = {int(x): (int(t), v, int(n)) for x, t, v, n in zip(b, lg, vals, nr)}
-    for pdf in batches:
-        for batch, logged, value, n, m in zip(pdf["batch"], pdf["logged_us"], pdf["value"],
-                                               pdf["n_rows"], pdf["model"]):
-            batch, logged = int(batch), int(logged)
-            value = None if pd.isna(value) else float(value)
-            held = table.get(batch)
-            if held is None or logged > held[0]:
-                table[batch] = (logged, value, int(n))
-            model = m if model is None else max(model, m)
-    order = sorted(table)
-    state.update((model, order, [table[b][0] for b in order], [table[b][1] for b in order],
-                  [table[b][2] for b in order]))
-    yield _epoch_row(key, model, table)
-
-
-def epoch_metrics_stream(rows: DataFrame) -> DataFrame:
-    """Streaming epoch metrics: each micro-batch emits the epochs it touched."""
-    prepared = rows.select(*EPOCH_KEY, "batch", "model", nan_as_null(F.col("value")).alias("value"),
-                           "n_rows", F.unix_micros("logged_at").alias("logged_us"))
-    return prepared.groupBy(*EPOCH_KEY).applyInPandasWithState(
-        _update_epoch, outputStructType=EPOCH_METRICS, stateStructType=_STATE,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
 def stream_epoch_metrics(spark: SparkSession, source: str, target: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over every file now under ``source`` and return the
-    current epoch table; a later call with the same ``target`` resumes."""
+    current epoch table; a later call with the same ``target`` resumes.
+
+    The stream keeps one row per batch key, so its state is spread over all
+    tasks however long an epoch is.  Epochs are summed up from those rows.
+    """
     rows = stream_table(spark, source, TRAINING_LOG, max_files_per_trigger)
-    writer = (epoch_metrics_stream(rows).writeStream.outputMode("update")
+    writer = (current_batches(rows).writeStream.outputMode("update")
               .foreachBatch(changelog_writer(f"{target}/changes"))
               .option("checkpointLocation", f"{target}/_checkpoint"))
     run_until_caught_up(writer)
-    return latest_rows(spark, f"{target}/changes", EPOCH_KEY, EPOCH_METRICS)
+    return epoch_metrics(fold_changes(spark, f"{target}/changes", BATCH_KEY, CURRENT_BATCHES))
 
 
 def training_log_stream_epochs(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:

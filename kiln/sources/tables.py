@@ -110,12 +110,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cells)
 
 
-def newest_version(spark: SparkSession, folder: str) -> int | None:
-    """The highest ``n`` of the tables ``<folder>/version=<n>``, or None without any."""
+def newest_version(spark: SparkSession, folder: str, name: str = "version") -> int | None:
+    """The highest ``n`` of the tables ``<folder>/<name>=<n>``, or None without any."""
     try:
-        files = spark.read.schema("version long").parquet(folder).inputFiles()
+        files = spark.read.schema(f"{name} long").parquet(folder).inputFiles()
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return max((int(n) for f in files for n in re.findall(r"/version=(\d+)/", f)), default=None)
+    return max((int(n) for f in files for n in re.findall(rf"/{name}=(\d+)/", f)), default=None)

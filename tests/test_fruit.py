@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from kiln.operators.images import conv_relu_pool_batch, hwc_to_chw, split_valid_images
+from kiln.operators.images import averaging_kernel, conv_relu_pool_batch, hwc_to_chw, split_valid_images
 from kiln.plans import fruit
 
 SCHEMA = "image_id bigint, label int, height int, width int, channels int, pixels array<float>"
@@ -32,7 +32,7 @@ def test_conv_matches_brute_force():
     img = rng.integers(0, 256, size=(3, 28, 28)).astype(float)
     # A negative patch so the rectifier matters.
     img[:, :5, :5] = -300.0
-    got = conv_relu_pool_batch(img[None], fruit.AVERAGING_KERNEL)[0]
+    got = conv_relu_pool_batch(img[None], averaging_kernel(3))[0]
     want = _brute_conv_pool(img.reshape(-1).tolist(), 3, 28, 28)
     assert len(got) == 196
     assert max(abs(a - b) for a, b in zip(got, want)) < 1e-9
@@ -73,7 +73,21 @@ def test_fruit_queries_on_odd_rows(spark, sf_odd):
     normalized = fruit.fruit_channel_normalize(spark, sf_odd)
     assert normalized.count() == valid.count()
     feats = fruit.fruit_conv_features(spark, sf_odd).collect()
-    assert all(len(r.features) == 196 for r in feats)
+    assert len(feats) == valid.count() and all(len(r.features) == 196 for r in feats)
+
+
+def test_conv_features_of_images_of_any_shape(spark, scratch_dir):
+    rng = np.random.default_rng(4)
+    shapes = [(28, 28, 3), (9, 14, 1), (28, 28, 3), (5, 5, 4), (1, 1, 3)]
+    rows = [(i, 0, h, w, c, rng.integers(0, 256, h * w * c).astype(float).tolist()) for i, (h, w, c) in enumerate(shapes)]
+    images = spark.createDataFrame(rows, "image_id long, label int, height int, width int, channels int, pixels array<float>")
+    images.write.parquet(f"{scratch_dir}/fruit_images.parquet")
+    got = {r["image_id"]: r["features"] for r in fruit.fruit_conv_features(spark, scratch_dir).collect()}
+    assert len(got) == len(shapes)
+    for i, _, h, w, c, pixels in rows:
+        image = np.asarray(pixels).reshape(h, w, c).transpose(2, 0, 1)
+        assert np.allclose(got[i], conv_relu_pool_batch(image[None], averaging_kernel(c))[0])
+    assert got[4] == []
 
 
 def test_conv2d_multichannel_strided_matches_brute_force():

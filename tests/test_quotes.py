@@ -14,8 +14,9 @@ def test_position_vector_worked_case(spark):
 
 def test_attention_laws(spark):
     df = spark.createDataFrame([(1, [5, 0, 7, 7, 2]), (2, [3, 4])], "quote_id bigint, tokens array<bigint>")
-    emb = quotes.position_embeddings(long_form(shifted_pairs(df), "quote_id"))
-    w = causal_attention(emb, "quote_id", quotes.EMBED_DIM)
+    vectors = F.transform("x", quotes.position_embedding)
+    w = (shifted_pairs(df).select("quote_id", F.posexplode(causal_attention(vectors, quotes.EMBED_DIM)).alias("q_pos", "w"))
+         .select("quote_id", "q_pos", F.posexplode("w").alias("k_pos", "weight")))
     rows = w.collect()
     assert all(r.k_pos <= r.q_pos for r in rows)
     sums = {}
