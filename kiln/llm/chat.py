@@ -1,8 +1,9 @@
 """Canonical chat turns from records of any known layout, and a template that marks them.
 
-A record's layout is told by the nested paths of its fields: of the layouts
-declared below whose fields are all there, the one with the fewest nulls.  Its
-mapping says which fields become which turns, and other fields don't matter.
+The nested paths of a record's fields are hashed, and the hash selects the
+mapping that says which fields become which turns.  A hash that is new gets the
+mapping of the declared layout that fits it best: of those whose fields are all
+there, the one with the fewest nulls.  Other fields don't matter.
 Formatted turns are pieces of text; a conversation is its pieces in order, so no
 task ever holds a whole conversation.
 """
@@ -58,25 +59,37 @@ def field_paths(value: Any, at: str = "") -> set[str]:
 
 
 @lru_cache(1024)
-def fingerprint(paths: frozenset[str] | tuple[str, ...]) -> str:
-    """Hash of the paths that some layout uses; other fields don't matter."""
-    return hashlib.sha256("\n".join(sorted(_KNOWN.intersection(paths))).encode()).hexdigest()[:16]
+def normal_paths(paths: frozenset[str]) -> tuple[str, ...]:
+    """The paths that some layout uses, in order; other fields don't matter."""
+    return tuple(sorted(path for path in paths if path.removesuffix(_NULL) in _KNOWN))
 
 
 @lru_cache(1024)
-def layout_of(paths: frozenset[str]) -> tuple[str, ...]:
-    """The declared layout that fits a record's paths best; empty if none has all its fields there."""
+def fingerprint(paths: tuple[str, ...]) -> str:
+    """Hash of normalised paths."""
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+
+
+#: Fingerprint to layout, whose entry in ``LAYOUTS`` is the mapping; grows by every new fingerprint.
+MAPPINGS: dict[str, tuple[str, ...]] = {fingerprint(tuple(sorted(layout))): layout for layout in LAYOUTS}
+
+
+def layout_of(paths: tuple[str, ...]) -> tuple[str, ...]:
+    """The declared layout that fits normalised paths best; empty if none has all its fields there."""
     there = {path.removesuffix(_NULL) for path in paths}
     fitting = [layout for layout in LAYOUTS if there.issuperset(layout)]
-    return min(fitting, key=lambda layout: len(set(layout) - paths), default=())
+    return min(fitting, key=lambda layout: len(set(layout).difference(paths)), default=())
 
 
 def record_turns(record: Any) -> tuple[str, list[tuple[str, str]]]:
     """The fingerprint of a parsed record's layout, and its roles and texts; none for an unknown layout."""
-    paths = frozenset(field_paths(record))
-    layout = layout_of(paths)
+    paths = normal_paths(frozenset(field_paths(record)))
+    key = fingerprint(paths)
+    if key not in MAPPINGS:
+        MAPPINGS[key] = layout_of(paths)
+    layout = MAPPINGS[key]
     if not layout:
-        return fingerprint(paths), []
+        return key, []
     items, turns = LAYOUTS[layout]
     found = []
     for item in record[items] if items else [record]:
@@ -84,7 +97,7 @@ def record_turns(record: Any) -> tuple[str, list[tuple[str, str]]]:
             role = _text(item.get(role[1:])) if role[0] == "@" else role
             texts = [_text(item.get(field)) for field in fields.split("+")]
             found.append((ROLES.get(role, role), "\n\n".join(texts[:1] + [t for t in texts[1:] if t])))
-    return fingerprint(layout), found
+    return key, found
 
 
 def _text(value: Any) -> str:

@@ -1,16 +1,16 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal blocks.
 
-A source with target ``t`` has claims ``t / 1, t / 3, t / 5, ...`` on blocks of
-equally many words; the highest claims win.  With the block size as the
-divisor that gives each source its target over the block size, rounded, and
-the same rule applied to the first shards of the mix gives every shard an
-integer quota.  A seeded shuffle lays a source's documents out along its
-blocks, and the quota takes blocks from the start, going round again for more.
+The mix is a fixed number of blocks of equally many words, and each shard holds
+equally many of them.  A source with target ``t`` claims blocks with the
+quotients ``t / 1, t / 3, t / 5, ...``; the highest quotients get the blocks of the
+first shard, the next ones those of the second, and so on, which gives every
+shard an integer quota of each source.  A seeded shuffle lays a source's
+documents out along its blocks, going round again for more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.order import with_running
@@ -46,40 +46,52 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return rows.select("source", "source_size", F.least("most", F.col("weight") * level).alias("target"))
 
 
-def mix(rows: DataFrame, block: int = 256, shards: int = 16, seed: int = 17, repeats: int = 2) -> DataFrame:
+def apportion(targets: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """``source, ends``: how many blocks each source has in the shards up to each one.
+
+    Every shard has ``blocks`` blocks; equal quotients go by source, null last.
+    """
+    seats = shards * blocks
+    total, sources = targets.agg(F.sum("target"), F.count("*")).first()
+    # The sources have at least as many quotients above this as there are blocks, and few more.
+    least = (total or 0.0) / (2 * seats + sources + 1)
+    nth = F.sequence(F.lit(0).cast("long"), F.floor(F.col("target") / (2 * least) + 0.5)) if least else F.array()
+    claims = targets.where("target > 0").select("source", "target", F.explode(nth).alias("nth"))
+    order = [F.desc(F.col("target") / (2 * F.col("nth") + 1)), F.col("source").asc_nulls_last(), F.asc("nth")]
+    won = claims.orderBy(*order).limit(seats).withColumn(
+        "shard", F.floor((F.row_number().over(Window.orderBy(*order)) - 1) / blocks))
+    ends = F.array(*[F.count_if(F.col("shard") <= shard) for shard in range(shards)])
+    return won.groupBy("source").agg(ends.alias("ends"))
+
+
+def mix(rows: DataFrame, blocks: int = 1024, shards: int = 16, seed: int = 17, repeats: int = 2) -> DataFrame:
     """Add ``source_size, target, copies, shards`` to rows of ``doc_id, source, size``.
 
     ``copies`` is how often the mix takes the document, from 0 to ``repeats``;
-    ``shards`` says where each copy goes, in order.  Documents stay
-    whole, so a source's words differ from its target by about one document.
-    Rows of size 0 are taken with the block they fall in.
+    ``shards`` says where each copy goes, in order.  A shard has ``blocks`` equal
+    blocks of words.  Documents stay whole, so a source's words differ from its
+    target by about half a block and one document.
     """
     rows = materialize(rows)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, repeats=repeats)
-    blocks = F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / block)
-    most = blocks * repeats
-    quota = F.when(F.col("target") >= F.col("source_size") * repeats, most).otherwise(
-        F.least(F.round(F.col("target") / block).cast("long"), most))
-    plan = targets.withColumns({"blocks": blocks, "quota": quota}).withColumnRenamed("source", "_source")
-    placed = with_running(rows, ["source"], "size", seed=seed)
-    at = F.least(F.floor((F.col("before") + F.col("size") / 2) / block), F.col("blocks") - 1)
-    claims = [F.ceil(F.try_divide((at + F.col("blocks") * turn + 0.5) * shards * block, F.col("target"))) - 1
-              for turn in range(repeats)]
-    places = F.array(*[F.least(claim, F.lit(shards - 1)).cast("int") for claim in claims])
+    targets = materialize(source_targets(sizes, repeats=repeats))
+    words = (targets.agg(F.sum("target")).first()[0] or 1.0) / (shards * blocks)
+    plan = targets.join(apportion(targets, shards, blocks).withColumnRenamed("source", "_source"),
+                        F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    placed = with_running(rows, ["source"], "size", seed=seed).withColumnRenamed("source", "_source")
+
+    # Blocks before the middle of each copy, and the shard that has the copy's block.
+    middles = [F.floor((F.col("before") + F.col("size") / 2 + F.col("source_size") * turn) / words) for turn in range(repeats)]
+    places = F.transform(F.array(*middles), lambda at: F.size(F.filter("ends", lambda end: end <= at)))
+    taken = F.filter(places, lambda shard: shard < shards)
     return (
-        placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", _rounds(at).cast("int"))
-        .withColumn("shards", F.slice(places, 1, F.col("copies")))
+        placed.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        .withColumn("shards", F.when(F.col("ends").isNull(), F.array().cast("array<int>")).otherwise(taken))
+        .withColumn("copies", F.size("shards"))
         .select(*rows.columns, "source_size", "target", "copies", "shards")
     )
 
 
-def _rounds(at: Column) -> Column:
-    """How often the quota comes past block ``at`` when it goes round the source's blocks."""
-    return F.greatest(F.floor((F.col("quota") - 1 - at) / F.col("blocks")) + 1, F.lit(0))
-
-
 def sized(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size``: the number of words of each text, 0 for null."""
     words = F.array_remove(F.split(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+"), "")

@@ -27,9 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.tokens import encoder, read_tokenizer, tokenizer_file
-from kiln.session import output_dir
+from kiln.session import materialize, output_dir
 from kiln.sources.tables import read_table
 
+#: Numbers of groups of large lengths that are tried.
+GROUPS = (50, 100, 200, 400, 800, 1600)
+#: Up to so many rows of counts, 24 MB, go to every task; more are joined by key.
+HELD_COUNTS = 1_000_000
+
 #: ``count`` sequences that hold pieces of these lengths, in order.
 Run = tuple[int, tuple[int, ...]]
 
@@ -158,18 +163,20 @@ def _best_fit(runs: list[Run], small: dict[int, int], capacity: int) -> list[Run
 
 
 def pack(pieces: DataFrame, capacity: int, out: str) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to the rows of :func:`token_pieces`, without ``nth``.
 
     The rows are written under ``out`` first, so that their numbers hold when a
-    task runs again.  Each task's rows are numbered by length; what earlier
-    tasks have of a length is added to that.
+    task runs again.  They are not shuffled: a row's number among all of its
+    length is ``nth``, its number in its task, and what earlier tasks have of it.
     """
-    pieces.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}).write.parquet(out)
+    pieces.withColumn("_task", F.spark_partition_id()).write.parquet(out)
     rows = pieces.sparkSession.read.parquet(out)
     keys = ["length", "_task"]
     counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    starts, bases, offsets = _places(plan_sequences(histogram, capacity))
+    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = materialize(counts.select(*keys, "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before")))
+    histogram = {r["length"]: r["n"] for r in before.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    starts, bases, offsets = _places(best_plan(histogram, capacity))
 
     @F.pandas_udf("struct<sequence_id: long, offset: long>")
     def place(length: pd.Series, nth: pd.Series) -> pd.DataFrame:
@@ -177,16 +184,22 @@ def pack(pieces: DataFrame, capacity: int, out: str) -> DataFrame:
         at = np.searchsorted(starts, key, side="right") - 1
         return pd.DataFrame({"sequence_id": bases[at] + key - starts[at], "offset": offsets[at]})
 
-    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select(*keys, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = rows.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("_row")) - 1)
+    # A row for each length of each task: small enough to hold in every task, unless there are very many of these.
+    held = before.count() <= HELD_COUNTS
+    before = before.drop("n")
     return (
-        numbered.join(before, keys)
-        .withColumn("_place", place("length", F.col("_before") + F.col("_nth")))
-        .select(*pieces.columns, "_place.*")
+        rows.join(F.broadcast(before) if held else before, keys)
+        .withColumn("_place", place("length", F.col("_before") + F.col("nth")))
+        .select(*[c for c in pieces.columns if c != "nth"], "_place.*")
     )
 
 
+def best_plan(histogram: dict[int, int], capacity: int) -> list[Run]:
+    """The plan with the fewest sequences over several numbers of groups; each takes milliseconds."""
+    plans = [plan_sequences(histogram, capacity, groups) for groups in GROUPS]
+    return min(plans, key=lambda runs: sum(count for count, _ in runs))
+
+
 def _places(runs: list[Run]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From which number on the pieces of a length go to which sequences, and to which offset there."""
     taken: Counter[int] = Counter()
@@ -203,15 +216,17 @@ def _places(runs: list[Run]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
-    """``doc_id, piece, start, length, ids`` of each text (null: empty), which ends with ``end_id``.
+    """``doc_id, piece, start, length, ids, nth`` of each text (null: empty), which ends with ``end_id``.
 
     Only texts over ``capacity`` ids are cut; the first piece takes the odd
-    length.  ``ids`` are little-endian unsigned 32-bit numbers.
+    length.  ``ids`` are little-endian unsigned 32-bit numbers.  ``nth`` numbers
+    a task's pieces of each length from 0.
     """
     end = np.asarray([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_json).encode
+        seen = [0] * (capacity + 1)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.iloc[at:at + 500], []
@@ -219,11 +234,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: in
                     ids += end
                     n = len(ids) // 4
                     edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                    rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    for k, (a, b) in enumerate(zip(edges, edges[1:])):
+                        rows.append((doc_id, k, a, b - a, ids[4 * a:4 * b], seen[b - a]))
+                        seen[b - a] += 1
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "nth"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+        cut, "doc_id long, piece int, start long, length long, ids binary, nth long")
 
 
 def checksummed(pieces: DataFrame) -> DataFrame:

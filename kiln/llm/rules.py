@@ -21,6 +21,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Rows that costs and rejection rates are estimated on.
 SAMPLE_ROWS = 2_000
+#: How often each rule runs over the sample, so that its time stands clear of the job's own.
+REPEATS = 20
 
 #: SQL conditions; a document is rejected when one is true.
 RULES: dict[str, str] = {
@@ -29,7 +31,7 @@ RULES: dict[str, str] = {
     "word length": "word_chars NOT BETWEEN 2 * n_words AND 20 * n_words",
     "mostly capitals": r"regexp_count(text, '\\p{Lu}') > 0.3 * word_chars",
     "exclamations": "regexp_count(text, '!') > 0.2 * n_words",
-    "few letters": r"regexp_count(text, '\\p{L}') < 0.4 * word_chars",
+    "few letters": r"length(text) - length(regexp_replace(text, '\\p{L}+', '')) < 0.4 * word_chars",
 }
 
 
@@ -88,12 +90,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on at most ``sample_rows`` rows, best first."""
-    sample = materialize(text_statistics(docs.limit(sample_rows)))
+    """Rule names by rejections per second on about ``sample_rows`` rows, best first.
+
+    Statistics are computed for the sample alone, which is drawn from all partitions.
+    """
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    texts = materialize(docs.select("text").sample(share, seed=0))
+    sample = materialize(text_statistics(texts)).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
 
     def run(rejects: Column) -> tuple[float, int]:
         start = time.perf_counter()
-        found = sample.agg(F.count(F.when(rejects, 1))).first()[0]
+        found = sample.agg(F.count(F.when(rejects, "_turn"))).first()[0]
         return time.perf_counter() - start, found
 
     run(F.lit(False))  # the first job also compiles code

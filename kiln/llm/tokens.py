@@ -1,8 +1,8 @@
 """Whole texts to token ids with a tokenizer file, at the speed of a word lookup.
 
-A byte-level tokenizer never merges across a single space between two visible
-characters, so a text is cut there and every distinct word is encoded once per
-worker.  The ids equal those of encoding the text in one piece.
+A byte-level tokenizer never merges across a single space or line break between
+two visible characters, so a text is cut there and every distinct word is
+encoded once per worker.  The ids equal those of encoding the text in one piece.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ import numpy as np
 
 #: A character that no tokenizer pattern takes for white space or a control mark.
 _VISIBLE = r"[^\s\x00-\x20\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
-_CUT = re.compile(f"(?<={_VISIBLE}) (?={_VISIBLE})")
-_WORD = re.compile(f"{_VISIBLE}(?:.*{_VISIBLE})?", re.DOTALL)
-#: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Where a text is cut.  The space goes; a line break stays at the start of its word.
+_CUT = re.compile(f"(?<={_VISIBLE})(?: (?={_VISIBLE})|(?=\n{_VISIBLE}))")
+_WORD = re.compile(f"\n?{_VISIBLE}(?:.*{_VISIBLE})?", re.DOTALL)
+#: Distinct words a worker remembers; beyond that, those not used lately go.
+REMEMBERED_WORDS = 1_000_000
+#: New words encoded in one text.
+TOGETHER = 1000
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -33,6 +36,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # marker strings inside a text are ordinary text
         self._words: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
+        self._break, *parts = self._encode(["\n", " a\n b", " a", " b", "a\nb", "a", "b"])
+        #: Whether a line break is one id between the ids of its neighbours.
+        self._breaks = len(self._break) == 4 and all(
+            parts[i] == parts[i + 1] + self._break + parts[i + 2] for i in (0, 3))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -40,16 +48,38 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        parts = [(t or "").split(" ") for t in texts]
-        new = list(set().union(*(p[1:] for p in parts)) - self._words.keys())
-        new = [w for w in new if _WORD.fullmatch(w)]
-        self._words.update(zip(new, self._encode([f" {w}" for w in new])))
+        texts = [t or "" for t in texts]
+        parts = [t.replace("\n", " \n").split(" ") for t in texts]
+        self._learn(set().union(*(p[1:] for p in parts)))
         heads = self._encode([p[0] for p in parts])
-        return [self._join(head, words) for head, words in zip(heads, parts)]
-
-    def _join(self, head: bytes, words: list[str]) -> bytes:
+        return [self._join(*row) for row in zip(heads, parts, texts)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember these words, as far as they can stand alone."""
+        if len(self._words) > REMEMBERED_WORDS // 2:
+            self._words, self._earlier = {}, self._words
+        new = words - self._words.keys()
+        again = new & self._earlier.keys()
+        self._words.update((w, self._earlier[w]) for w in again)
+        new = [w for w in new - again if _WORD.fullmatch(w)]
+        broken = [w for w in new if w[0] == "\n"]
+        if self._breaks:
+            spaced = [w for w in new if w[0] != "\n"]
+            self._words.update(zip(spaced, self._encode_together([f" {w}" for w in spaced])))
+            self._words.update(zip(broken, (self._break + i for i in self._encode_together([w[1:] for w in broken]))))
+        else:
+            self._words.update(zip(new, self._encode([w if w[0] == "\n" else f" {w}" for w in new])))
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, none of which has a line break; a call for each would cost more than its work."""
+        groups = ["\n".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        found = []
+        for ids in self._encode(groups):
+            breaks = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self._break, "<u4"))
+            found += [ids[a:b] for a, b in zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(ids)])]
+        return found
+
+    def _join(self, head: bytes, words: list[str], text: str) -> bytes:
         known = self._words
         try:
             # The first word has no space before it, and ends in a visible character unless it is empty.
@@ -57,8 +87,8 @@ class Encoder:
                 raise KeyError
             return b"".join([head, *map(known.__getitem__, words[1:])])
         except KeyError:  # runs of white space: cut only where it is safe
-            first, *rest = _CUT.split(" ".join(words))
-            odd = iter(self._encode([first, *(f" {w}" for w in rest if w not in known)]))
+            first, *rest = _CUT.split(text)
+            odd = iter(self._encode([first, *(w if w[0] == "\n" else f" {w}" for w in rest if w not in known)]))
             return b"".join([next(odd), *(known[w] if w in known else next(odd) for w in rest)])
 
 

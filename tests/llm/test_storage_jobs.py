@@ -5,6 +5,7 @@ import io
 import os
 import random
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -29,17 +30,31 @@ def tokenizer_json():
     return tokens.read_tokenizer(tokens.tokenizer_file())
 
 
-def plain_ids(tokenizer_json, text):
+@lru_cache
+def plain_tokenizer(tokenizer_json):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def plain_ids(tokenizer_json, text):
+    return plain_tokenizer(tokenizer_json).encode(text or "", add_special_tokens=False).ids
 
 
-def test_word_lookup_gives_the_ids_of_whole_texts(tokenizer_json):
-    got = tokens.Encoder(tokenizer_json).encode(TEXTS)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain_ids(tokenizer_json, t) for t in TEXTS]
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_lookup_gives_the_ids_of_whole_texts(monkeypatch, file):
+    rng = random.Random(2)
+    # Made up for the test: any mix of words, marks and white space.
+    bits = ["a", "b c", " ", "  ", "\n", "\n\n", "\t", "é", "漢", "12", "'s", "###", "<|endoftext|>", "\r\n", "\xa0", "\u200b", "word", "\x85", " \n", "\n "]
+    texts = TEXTS + ["".join(rng.choices(bits, k=rng.randrange(20))) for _ in range(2000)]
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 60)  # words are forgotten and learned again
+    monkeypatch.setattr(tokens, "TOGETHER", 7)
+    tokenizer_json = tokens.read_tokenizer(tokens.tokenizer_file(file))
+    encoder = tokens.Encoder(tokenizer_json)
+    got = [ids for i in range(0, len(texts), 50) for ids in encoder.encode(texts[i:i + 50])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain_ids(tokenizer_json, t) for t in texts]
 
 
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], list(range(1000)), [0, 1 << 40]])
@@ -112,6 +127,15 @@ def test_pieces_fill_sequences_without_gaps(odd_docs, tokenizer_json, scratch_di
         assert all(p[2] == 1024 for p in cut[1:])
 
 
+def test_packing_joins_counts_that_are_too_many_to_hold(odd_docs, tokenizer_json, scratch_dir, monkeypatch):
+    pieces = packing.token_pieces(odd_docs.repartition(3), tokenizer_json, 2, 64)
+    held = packing.pack(pieces, 64, f"{scratch_dir}/held")
+    monkeypatch.setattr(packing, "HELD_COUNTS", 0)
+    joined = packing.pack(pieces, 64, f"{scratch_dir}/joined")
+    assert len({(r["sequence_id"], r["offset"]) for r in joined.collect()}) == joined.count() == held.count()
+    assert packing.pack(pieces.where("false"), 64, f"{scratch_dir}/none").count() == 0
+
+
 def test_escapes_hide_marks_and_come_back():
     for text in filter(None, TEXTS):
         assert chat.unescape(chat.escape(text)) == text
@@ -136,6 +160,15 @@ def test_records_of_every_layout_become_turns(spark):
     assert all(got[i] == [(None, "")] for i in range(5, 8))
 
 
+def test_the_hash_of_the_paths_selects_the_mapping(monkeypatch):
+    record = {"prompt": "q", "response": "a", "id": 3}  # made up for the test
+    key, turns = chat.record_turns(record)
+    assert turns == [("user", "q"), ("assistant", "a")]
+    monkeypatch.setitem(chat.MAPPINGS, key, ("answer", "question"))
+    assert chat.record_turns(record | {"question": "Q", "answer": "A", "id": 4})[1] != [("user", "Q")]
+    assert chat.record_turns(record)[1] == [("user", ""), ("assistant", "")]
+
+
 def test_extra_fields_of_known_names_lose_no_turn():
     # Made-up records that also have fields of other layouts, filled or null.
     exchange = [("user", "q"), ("assistant", "a")]
@@ -246,20 +279,40 @@ def test_mix_comes_near_targets_and_repeats_twice_at_most(spark):
     assert sum(r[2] for r in got) == pytest.approx(1.5 * total)
     for _, size, target, taken, copies in got:
         assert target <= 2 * size + 1e-6 and copies <= 2
-        assert abs(taken - target) <= 1.5 * 256 + 50  # rounding, a source's short last block and one document
+        assert abs(taken - target) <= 1.5 * total / (16 * 1024) + 50  # a block and one document
+
+
+def plain_quotas(targets, shards, blocks):
+    """Blocks one by one to the source with the highest quotient, the first one among equals."""
+    held, ends = dict.fromkeys(targets, 0), []
+    for _ in range(shards):
+        for _ in range(blocks):
+            source = max(targets, key=lambda s: targets[s] / (2 * held[s] + 1))
+            held[source] += 1
+        ends.append(dict(held))
+    return {s: [end[s] for end in ends] for s in targets if held[s]}
+
+
+@pytest.mark.parametrize("targets", [
+    {"a": 1.0}, {"a": 5.0, "b": 5.0, "c": 5.0, None: 5.0}, {"a": 1e9, "b": 3.0, "c": 1e6 + 0.5},
+    {f"s{i:02}": float(i * i) for i in range(30)},
+])
+def test_quotas_go_to_the_highest_quotients(spark, targets):
+    table = spark.createDataFrame(list(targets.items()), "source string, target double")
+    got = {r["source"]: r["ends"] for r in mixture.apportion(table, shards=5, blocks=37).collect()}
+    assert got == plain_quotas(targets, 5, 37)
 
 
 def test_every_shard_gets_its_quota_of_each_source(spark):
-    """One-word documents in blocks of 10: both sources are taken more than once, and second copies fill the later shards."""
+    """One-word documents, both sources taken more than once: second copies fill the later shards."""
     rows = spark.range(16_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'b', 'a') AS source", "1L AS size")
-    placed = mixture.mix(rows, block=10, shards=8)
+    placed = mixture.mix(rows, blocks=300, shards=8)  # ten words a block
     assert placed.where("size(shards) <> copies").isEmpty()
     held = placed.select("source", "target", F.explode("shards").alias("shard")).groupBy("source", "target", "shard").count()
-    got = {(r["source"], r["shard"]): (r["count"], r["target"]) for r in held.collect()}
-    assert set(got) == {(source, shard) for source in "ab" for shard in range(8)}
-    for (_, shard), (words, target) in got.items():
-        quota = round(target * (shard + 1) / 80) - round(target * shard / 80)
-        assert abs(words - 10 * quota) <= 10
+    got = {(r["source"], r["shard"]): r["count"] for r in held.collect()}
+    quotas = plain_quotas({r["source"]: r["target"] for r in held.collect()}, 8, 300)
+    for source, ends in quotas.items():
+        assert [got[source, shard] for shard in range(8)] == [10 * (b - a) for a, b in zip([0, *ends], ends)]
 
 
 def test_mix_of_empty_texts_and_tables(odd_docs):
