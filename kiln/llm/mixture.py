@@ -18,6 +18,8 @@ from kiln.session import materialize
 from kiln.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
+#: Parts that the documents of a source are joined in.
+SPREAD = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
@@ -84,8 +86,11 @@ def mix(rows: DataFrame, blocks: int = 1024, shards: int = 16, seed: int = 17, r
     middles = [F.floor((F.col("before") + F.col("size") / 2 + F.col("source_size") * turn) / words) for turn in range(repeats)]
     places = F.transform(F.array(*middles), lambda at: F.size(F.filter("ends", lambda end: end <= at)))
     taken = F.filter(places, lambda shard: shard < shards)
+    # A source's row stands in several copies, so that no task gets all documents of a large source.
+    plan = plan.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = placed.withColumn("_part", F.pmod(F.xxhash64("doc_id", "before"), F.lit(SPREAD)).cast("int"))
     return (
-        placed.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_copy"))).drop("_source")
         .withColumn("shards", F.when(F.col("ends").isNull(), F.array().cast("array<int>")).otherwise(taken))
         .withColumn("copies", F.size("shards"))
         .select(*rows.columns, "source_size", "target", "copies", "shards")
