@@ -26,6 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def add_links(components: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """``components`` as they are with further ``edges``; only the components these join are searched again."""
+    if components is None:
+        return connected_components(edges)
+    for end in "ab":
+        named = components.select(F.col("node").alias(end), F.col("component").alias("_component"))
+        edges = edges.join(named, end, "left").withColumn(end, F.coalesce("_component", end)).drop("_component")
+    joined = materialize(connected_components(edges))
+    renamed = components.join(joined.select(F.col("node").alias("component"), F.col("component").alias("_joined")),
+                              "component", "left").select("node", F.coalesce("_joined", "component").alias("component"))
+    return renamed.unionByName(joined.join(components, "node", "left_anti"))
+
+
 def _rising(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.components import connected_components
+from kiln.llm.components import add_links
 from kiln.session import materialize, output_dir
 from kiln.sources.tables import read_table
 
@@ -214,7 +214,7 @@ def similar_components(docs: DataFrame, out: str, width: int = 4, percent: int =
     _sets(docs.join(prefixes.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{out}/sets")
     sets = spark.read.parquet(f"{out}/sets")
 
-    links, components = None, None
+    components = None
     for turn, hubs in enumerate([*HUBS, 1]):
         open_ = _open_groups(_in_components(prefixes, components), turn, hubs)
         if turn == 1:
@@ -228,8 +228,7 @@ def similar_components(docs: DataFrame, out: str, width: int = 4, percent: int =
         found = materialize(_verified(pairs, sketches, sets, percent))
         if found.isEmpty():
             continue
-        links = found if links is None else links.unionByName(found)
-        components = materialize(connected_components(links))
+        components = materialize(add_links(components, found))
     named = same.withColumnRenamed("doc_id", "first_id")
     if components is None:
         named = named.withColumn("component_id", F.col("first_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kiln.llm import dedup, quality, rules, similar
-from kiln.llm.components import connected_components
+from kiln.llm.components import add_links, connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i % 997}" for i in range(30_000))
@@ -157,6 +157,16 @@ def test_words_hash_alike_wherever_windows_end(monkeypatch):
     assert len(whole) == len(text.split())
 
 
+def test_links_added_in_steps_give_the_components_of_all(spark):
+    rng = random.Random(9)
+    edges = [(rng.randrange(120), rng.randrange(120)) for _ in range(90)]
+    components = None
+    for step in (edges[:40], edges[40:41], edges[41:]):
+        components = add_links(components, spark.createDataFrame(step, "a long, b long"))
+    whole = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert sorted(map(tuple, components.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(1000, 1000 + i) for i in range(1, 30)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
