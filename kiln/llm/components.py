@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from kiln.session import materialize
 
 
+#: Links that are worth a task of their own.
+TASK_LINKS = 20_000
+
+
+def few_tasks(rows: DataFrame, n: int) -> DataFrame:
+    """A written table of ``n`` links, in as many partitions as they are worth.
+
+    Most rounds deal with few links, and their shuffles would else leave files for
+    every partition of the large tables they come from.
+    """
+    return rows.coalesce(n // TASK_LINKS + 1)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a, b``); a component is named by its smallest node.
 
@@ -18,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_rising(edges).distinct())
     state = _state(links)
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(few_tasks(links, state[0]))))
         last, state = state, _state(links)
         if state == last:
             break
@@ -51,7 +64,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     tied = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return tied.repartition("a").distinct()  # the next step groups and joins by ``a`` without another shuffle
+    return tied.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

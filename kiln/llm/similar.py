@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.components import add_links
+from kiln.llm.components import add_links, few_tasks
 from kiln.session import materialize, output_dir
 from kiln.sources.tables import read_table
 
@@ -226,9 +226,11 @@ def similar_components(docs: DataFrame, out: str, width: int = 4, percent: int =
         else:
             pairs = _across(_with_differences(open_, sketches, sets), percent)
         found = materialize(_verified(pairs, sketches, sets, percent))
-        if found.isEmpty():
+        n = found.count()
+        if not n:
             continue
-        components = materialize(add_links(components, found))
+        components = materialize(add_links(components, few_tasks(found, n)))
+        components = few_tasks(components, components.count())
     named = same.withColumnRenamed("doc_id", "first_id")
     if components is None:
         named = named.withColumn("component_id", F.col("first_id"))
