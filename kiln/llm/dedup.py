@@ -23,6 +23,10 @@ SPACES = " \t\n\x0b\x0c\r"
 MODULUS = (10**18 + 3) * (10**18 + 9)
 #: Characters of a chunk.
 CHUNK = 1 << 16
+#: Parts that the copies of one text are elected in, so that no task gets all of a large group.
+SPREAD = 64
+#: Copies that are compared with the text that stays in one task.
+COMPARED = 256
 
 
 def fingerprint(data: bytes, modulus: int = MODULUS) -> int:
@@ -41,8 +45,13 @@ def _chunks(text: Column, chunk: int) -> Column:
     return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(text, i * chunk + 1, F.lit(chunk)))
 
 
+def document_key() -> Column:
+    """Tells documents apart where ids repeat or are missing: the id with a hash of the text."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def fingerprints(texts: DataFrame, chunk: int = CHUNK, modulus: int = MODULUS) -> DataFrame:
-    """``doc_id, fingerprint, n_bytes`` for a table of ``doc_id, normal`` without nulls.
+    """``fingerprint, n_bytes`` in place of ``normal``, which must not be null; equal rows may come out as one.
 
     Texts of one chunk are hashed where they are; the chunks of longer ones are
     spread over the cluster and their fingerprints combined in order.
@@ -65,69 +74,82 @@ def fingerprints(texts: DataFrame, chunk: int = CHUNK, modulus: int = MODULUS) -
                 rows.append((f"{value:x}", length))
             yield pd.DataFrame(rows, columns=["fingerprint", "n_bytes"])
 
+    rest = [c for c in texts.columns if c != "normal"]
     long = F.length("normal") > chunk
-    short = texts.where(~long).select("doc_id", of_chunk("normal").alias("p"))
+    short = texts.where(~long).select(*rest, of_chunk("normal").alias("p"))
     parts = (
         texts.where(long)
-        .select("doc_id", F.posexplode(_chunks(F.col("normal"), chunk)).alias("at", "part"))
-        .repartition("doc_id", "at")
-        .select("doc_id", "at", of_chunk("part").alias("p"))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "p.fingerprint", "p.n_bytes"))).alias("parts"))
-        .select("doc_id", of_parts("parts").alias("p"))
+        .select(*rest, F.posexplode(_chunks(F.col("normal"), chunk)).alias("at", "part"))
+        .repartition(*rest, "at")
+        .select(*rest, "at", of_chunk("part").alias("p"))
+        # A set, as a row that occurs twice brings each of its chunks twice.
+        .groupBy(*rest).agg(F.sort_array(F.collect_set(F.struct("at", "p.fingerprint", "p.n_bytes"))).alias("parts"))
+        .select(*rest, of_parts("parts").alias("p"))
     )
-    return short.unionByName(parts).select("doc_id", "p.*")
+    return short.unionByName(parts).select(*rest, "p.*")
 
 
 def deduplicate(docs: DataFrame, chunk: int = CHUNK, modulus: int = MODULUS) -> DataFrame:
-    """``doc_id, keep_id, group_size, kept`` for every document; ``doc_id`` must be unique.
+    """``document, doc_id, keep_id, group_size, kept`` for every document, ``document`` being its :func:`document_key`.
 
     Texts are equal when they agree without white space; a null text counts as
     empty, and empty texts are equal.  Of equal texts, the one with the most
-    characters stays, the smallest ``doc_id`` among ties.
+    characters stays, the smallest ``doc_id`` among ties, a missing one last.
+    Rows with the same id and text are one document; rows that share an id but
+    not the text are documents of their own.
     """
-    normal = F.translate(F.coalesce(F.col("text"), F.lit("")), SPACES, "")
-    texts = docs.select("doc_id", normal.alias("normal"))
-    sizes = docs.select("doc_id", F.length(F.coalesce(F.col("text"), F.lit(""))).alias("n_chars"))
-    open_ = materialize(fingerprints(texts, chunk, modulus).join(sizes, "doc_id"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    texts = docs.select(document_key().alias("document"), "doc_id", F.length(text).alias("n_chars"),
+                        F.translate(text, SPACES, "").alias("normal"))
+    open_ = materialize(fingerprints(texts, chunk, modulus).distinct())
     settled = None
     while True:
         groups = _elect(open_)
-        copies = materialize(groups.where("doc_id <> keep_id"))
-        differing = materialize(_differing(texts, copies, chunk))
+        copies = materialize(groups.where("document <> keeper").select("document", "keeper", "group_size"))
+        differing = materialize(_differing(texts.select("document", "normal"), copies, chunk))
         if differing.isEmpty():
             break
         # Different texts with one fingerprint: settle those equal to the keeper, and elect among the rest.
-        same = materialize(open_.join(differing, "doc_id", "left_anti"))
+        same = materialize(open_.join(differing, "document", "left_anti"))
         done = _elect(same)
         settled = done if settled is None else settled.unionByName(done)
-        open_ = materialize(open_.join(differing, "doc_id", "left_semi"))
+        open_ = materialize(open_.join(differing, "document", "left_semi"))
     result = groups if settled is None else settled.unionByName(groups)
-    return result.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+    return result.select("document", "doc_id", "keep_id", "group_size", (F.col("document") == F.col("keeper")).alias("kept"))
 
 
 def _elect(open_: DataFrame) -> DataFrame:
-    """The row that stays and the group size, for every row; groups are summed up before rows meet them."""
-    keeper = F.max_by("doc_id", F.struct("n_chars", -F.col("doc_id")))
-    groups = open_.groupBy("fingerprint", "n_bytes").agg(
-        keeper.alias("keep_id"), F.count("*").alias("group_size"))
-    return open_.join(groups, ["fingerprint", "n_bytes"]).select("doc_id", "keep_id", "group_size")
+    """``document, doc_id, keeper, keep_id, group_size``; a group is summed up, and met by its rows, in parts."""
+    text = ["fingerprint", "n_bytes"]
+    open_ = open_.withColumn("part", F.pmod(F.xxhash64("document"), F.lit(SPREAD)))
+    best = F.max(F.struct("n_chars", (-F.col("doc_id")).alias("first"), "document", "doc_id"))
+    parts = open_.groupBy(*text, "part").agg(best.alias("best"), F.count("*").alias("n"))
+    groups = parts.groupBy(*text).agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
+    found = parts.select(*text, "part").join(groups, text).select(
+        *text, "part", F.col("best.document").alias("keeper"), F.col("best.doc_id").alias("keep_id"), "group_size")
+    return open_.join(found, [*text, "part"]).select("document", "doc_id", "keeper", "keep_id", "group_size")
 
 
 def _differing(texts: DataFrame, copies: DataFrame, chunk: int) -> DataFrame:
-    """Copies of which some chunk isn't that of the document that stays."""
-    def parts(ids: DataFrame) -> DataFrame:
-        found = texts.join(ids, "doc_id")
-        return found.select(*ids.columns, F.posexplode(_chunks(F.col("normal"), chunk)).alias("at", "part"))
+    """Copies of which some chunk isn't that of the document that stays.
+
+    The text that stays is sent once for every ``COMPARED`` of its copies.
+    """
+    def parts(documents: DataFrame) -> DataFrame:
+        found = texts.join(documents, "document")
+        return found.select(*documents.columns, F.posexplode(_chunks(F.col("normal"), chunk)).alias("at", "part"))
 
-    kept = parts(copies.select(F.col("keep_id").alias("doc_id")).distinct())
-    kept = kept.select(F.col("doc_id").alias("keep_id"), "at", F.col("part").alias("kept_part"))
-    both = parts(copies.select("doc_id", "keep_id")).join(kept, ["keep_id", "at"], "left")
-    return both.where(~F.col("part").eqNullSafe(F.col("kept_part"))).select("doc_id").distinct()
+    group = F.pmod(F.xxhash64("document"), F.ceil(F.col("group_size") / COMPARED))
+    copies = copies.select("document", "keeper", group.alias("group"))
+    kept = parts(copies.select(F.col("keeper").alias("document"), "group").distinct())
+    kept = kept.select(F.col("document").alias("keeper"), "group", "at", F.col("part").alias("kept_part"))
+    both = parts(copies).join(kept, ["keeper", "group", "at"], "left")
+    return both.where(~F.col("part").eqNullSafe(F.col("kept_part"))).select("document").distinct()
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the row that stays for its text and the digest of its normal form."""
     docs = read_table(spark, sf_dir, "documents")
     normal = F.translate(F.coalesce(F.col("text"), F.lit("")), SPACES, "")
-    digests = docs.select("doc_id", F.sha2(normal, 256).alias("text_sha256"))
-    return deduplicate(docs).join(digests, "doc_id")
+    digests = docs.select(document_key().alias("document"), F.sha2(normal, 256).alias("text_sha256")).dropDuplicates(["document"])
+    return deduplicate(docs).join(digests, "document").drop("document")

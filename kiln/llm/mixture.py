@@ -97,10 +97,10 @@ def mix(rows: DataFrame, blocks: int = 1024, shards: int = 16, seed: int = 17, r
     )
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size``: the number of words of each text, 0 for null."""
+def sized(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id, source, size`` and ``others``: the number of words of each text, 0 for null."""
     words = F.array_remove(F.split(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    return docs.select("doc_id", "source", F.size(words).cast("long").alias("size"))
+    return docs.select("doc_id", "source", F.size(words).cast("long").alias("size"), *others)
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rules, quality, exact copies and near copies against plain Python versions."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -81,6 +82,28 @@ def test_copies_match_a_plain_grouping(odd_docs, modulus):
     assert got == expected
 
 
+def plain(text):
+    return re.sub(r"[\x20\x09-\x0D]", "", text or "")
+
+
+@pytest.mark.parametrize("modulus", [dedup.MODULUS, 3])
+def test_copies_with_repeated_and_missing_ids_in_many_parts(spark, monkeypatch, modulus):
+    """Made up for the test: one text in most rows, ids that repeat with the same and with another text."""
+    monkeypatch.setattr(dedup, "COMPARED", 4)
+    rows = [(i, "same " * 9 + " " * (i % 3)) for i in range(60)] + [(None, "same" * 9), (None, "alone"), (7, "other"), (7, "other"),
+                                                                   (7, "o ther"), (3, None), (4, ""), (8, "y" * 5000), (8, "y" * 5000)]
+    got = dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), chunk=1 << 10, modulus=modulus)
+    documents = set(rows)
+    groups = defaultdict(list)
+    for doc_id, text in documents:
+        groups[plain(text)].append((-len(text or ""), doc_id is None, doc_id))
+    found = got.collect()
+    assert Counter(r["doc_id"] for r in found) == Counter(i for i, _ in documents)
+    assert sum(r["kept"] for r in found) == len(groups)
+    expected = Counter((i, min(g)[2], len(g)) for g in groups.values() for *_, i in g)
+    assert Counter((r["doc_id"], r["keep_id"], r["group_size"]) for r in found) == expected
+
+
 def test_copies_of_an_empty_table(empty_docs):
     assert dedup.deduplicate(empty_docs).count() == 0
 
@@ -129,6 +152,49 @@ def test_pipeline_drops_texts_that_share_four_fifths(spark):
     assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {0, 2}
 
 
+@pytest.fixture(scope="module")
+def unruly(spark):
+    """Made up for the test: repeated rows, ids with two texts, missing ids, nulls, and columns named like the stages' own."""
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(900)}" for _ in range(80)) for _ in range(40)]
+    rows = [(i, t, "en", "web" if i % 3 else None, len(t)) for i, t in enumerate(texts)]
+    rows += [rows[1], rows[1], (2, texts[3] + " ", "en", "web", 1), (5, "another text of five", None, "books", None),
+             (None, "a text without an id", "en", "web", 3), (None, texts[4] + " more", "en", "web", 3), (41, None, None, None, None),
+             (42, "", "en", "web", 0), (43, texts[6] + " end", "en", "web", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    return docs.withColumns({c: F.lit("clash") for c in ("copy", "copies", "kept", "document", "best", "component_id", "size", "shards")})
+
+
+def test_stages_neither_multiply_nor_lose_texts(spark, unruly):
+    rows = [(r["doc_id"], r["text"]) for r in unruly.collect()]
+    single = corpus_pipeline.distinct_texts(spark, unruly, "")
+    assert single.columns == unruly.columns
+    assert sorted(plain(r["text"]) for r in single.collect()) == sorted({plain(t) for _, t in rows})
+    apart = corpus_pipeline.without_near_copies(spark, single, "")
+    assert apart.columns == unruly.columns
+    kept = {(r["doc_id"], r["text"]) for r in apart.collect()}
+    gone = {(r["doc_id"], r["text"]) for r in single.collect()} - kept
+    assert {i for i, _ in gone} == {43}
+    mixed = corpus_pipeline.mixed_sources(spark, apart, "")
+    assert mixed.columns == unruly.columns
+    times = Counter((r["doc_id"], r["text"]) for r in mixed.collect())
+    assert set(times) <= kept and max(times.values()) == 2
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+@pytest.mark.parametrize("empty", [False, True])
+def test_pipeline_from_unruly_documents_to_gapless_sequences(spark, unruly, scratch_dir, empty):
+    docs = unruly.where("false") if empty else unruly
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = [(i, int(i % 4 > 0)) for i in range(0 if empty else 40)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    ends = {}
+    for r in corpus_pipeline.run(spark, scratch_dir).orderBy("sequence_id", "offset").collect():
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert bool(ends) != empty and max(ends.values(), default=0) <= 1024
+
+
 def test_variants_of_one_text_that_differ_by_about_the_limit(spark, scratch_dir, monkeypatch):
     """Two edits bring most variants just below the similarity, so many pairs are close and few link."""
     monkeypatch.setattr(similar, "HUBS", (1, 1))
