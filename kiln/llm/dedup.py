@@ -51,7 +51,9 @@ def document_key() -> Column:
 
 
 def fingerprints(texts: DataFrame, chunk: int = CHUNK, modulus: int = MODULUS) -> DataFrame:
-    """``fingerprint, n_bytes`` in place of ``normal``, which must not be null; equal rows may come out as one.
+    """``fingerprint, n_bytes`` in place of ``normal``; equal rows may come out as one.
+
+    ``normal`` must not be null, nor longer than ``n_chars``.
 
     Texts of one chunk are hashed where they are; the chunks of longer ones are
     spread over the cluster and their fingerprints combined in order.
@@ -75,7 +77,7 @@ def fingerprints(texts: DataFrame, chunk: int = CHUNK, modulus: int = MODULUS) -
             yield pd.DataFrame(rows, columns=["fingerprint", "n_bytes"])
 
     rest = [c for c in texts.columns if c != "normal"]
-    long = F.length("normal") > chunk
+    long = F.col("n_chars") > chunk  # of the text as it came, so that only one of the passes builds its normal form
     short = texts.where(~long).select(*rest, of_chunk("normal").alias("p"))
     parts = (
         texts.where(long)
