@@ -81,6 +81,25 @@ def test_cross_validation_covers_each_customer_once(spark, data_root):
         assert sum(r["accuracy"] for r in own) / 5 > 0.95 * usual / n
 
 
+def test_cross_validation_holds_one_large_forest_at_a_time(spark, data_root, monkeypatch, capsys):
+    growing, most, fit = [], [], telco.fit_random_forest
+
+    def counted(*args, **kwargs):
+        growing.append(1)
+        most.append(len(growing))
+        try:
+            return fit(*args, **kwargs)
+        finally:
+            growing.pop()
+
+    monkeypatch.setattr(telco, "fit_random_forest", counted)
+    monkeypatch.setattr(telco, "SMALL_TABLE", 10)
+    scores = telco.cross_validate(telco.load_customers(spark, f"{data_root}/sf0.001"), folds=2, trees=2)
+    scores.explain()
+    assert len(most) == 4 and max(most) == 1
+    assert "UDF" not in capsys.readouterr().out  # the scores no longer need any forest
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_folds_depend_on_ids_alone(spark, partitions):
     rows = spark.range(103).repartition(partitions)
