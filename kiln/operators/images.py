@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Pixel values worked on at a time; the steps in between take about ten times their memory.
+PIXELS_TOGETHER = 1 << 20
+
 
 def pixel_problem(pixels: Column, height: Column, width: Column, channels: Column) -> Column:
     """Why a pixel array does not fit its shape, or null when it does."""
@@ -133,22 +136,33 @@ def averaging_kernel(channels: int, side: int = 3) -> np.ndarray:
     return np.full((channels, side, side), 1.0 / (channels * side * side))
 
 
+def conv_maps(batch: pd.Series, c: pd.Series, h: pd.Series, w: pd.Series,
+              kernel: Callable[[int], np.ndarray]) -> pd.Series:
+    """The flattened conv-ReLU-pool map of each image of a batch.
+
+    Images of one shape are worked on together, ``PIXELS_TOGETHER`` values at a time.
+    """
+    maps = pd.Series([None] * len(batch), dtype=object)
+    shapes = pd.DataFrame({"c": c, "h": h, "w": w}).reset_index(drop=True)
+    for shape, same in shapes.groupby(["c", "h", "w"]).indices.items():
+        together = max(1, PIXELS_TOGETHER // int(np.prod(shape)))
+        for at in range(0, len(same), together):
+            rows = same[at:at + together]
+            images = np.stack([batch.iloc[i] for i in rows]).reshape(-1, *shape)
+            for i, found in zip(rows, conv_relu_pool_batch(images, kernel(shape[0]))):
+                maps.iloc[i] = found
+    return maps
+
+
 def conv_features(chw: Column, channels: Column, height: Column, width: Column,
                   kernel: Callable[[int], np.ndarray] = averaging_kernel) -> Column:
     """Flattened conv-ReLU-pool map of every image, whatever its shape.
 
-    ``kernel`` gives the weights for a number of channels.  Images of one shape
-    in an Arrow batch are worked on together; one too small to pool has an empty map.
+    ``kernel`` gives the weights for a number of channels.  An image too small to pool has an empty map.
     """
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def features(batch: pd.Series, c: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
-        maps = pd.Series([None] * len(batch), dtype=object)
-        shapes = pd.DataFrame({"c": c, "h": h, "w": w}).reset_index(drop=True)
-        for shape, rows in shapes.groupby(["c", "h", "w"]).indices.items():
-            images = np.stack([np.asarray(batch.iloc[i], dtype=np.float64) for i in rows]).reshape(-1, *shape)
-            for i, found in zip(rows, conv_relu_pool_batch(images, kernel(shape[0]))):
-                maps.iloc[i] = found
-        return maps
+        return conv_maps(batch, c, h, w, kernel)
 
     return features(chw, channels, height, width)
 

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from kiln.operators import images
 from kiln.operators.images import averaging_kernel, conv_relu_pool_batch, hwc_to_chw, split_valid_images
 from kiln.plans import fruit
 
@@ -106,3 +108,18 @@ def test_conv2d_multichannel_strided_matches_brute_force():
                 for xx in range(side):
                     want = (padded[b, :, 2 * y:2 * y + 4, 2 * xx:2 * xx + 4] * k[o]).sum()
                     assert abs(got[b, o, y, xx] - want) < 1e-9
+
+
+def test_conv_features_take_few_images_at_a_time(monkeypatch):
+    sizes = []
+
+    def measured(x, *args, **kwargs):
+        sizes.append(x.size)
+        return conv_relu_pool_batch(x, *args, **kwargs)
+
+    monkeypatch.setattr(images, "conv_relu_pool_batch", measured)
+    pixels = np.random.default_rng(5).integers(0, 256, (1000, 3 * 28 * 28)).astype(np.float32)
+    shape = [pd.Series([n] * len(pixels)) for n in (3, 28, 28)]
+    maps = images.conv_maps(pd.Series(list(pixels)), *shape, averaging_kernel)
+    assert sum(sizes) == pixels.size and max(sizes) <= images.PIXELS_TOGETHER
+    assert np.allclose(np.stack(maps), conv_relu_pool_batch(pixels.reshape(-1, 3, 28, 28), averaging_kernel(3)))
