@@ -38,8 +38,10 @@ def check_quotes(quotes: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, D
     """Valid quotes, and the others with a reason ('too_short' or 'unknown_token')."""
     short = F.col("tokens").isNull() | (F.size("tokens") < MIN_TOKENS)
     long_enough = quotes.where(~short)
-    unknown = unknown_token_ids(long_enough, "quote_id", "tokens", vocabulary).withColumn(
-        "_unknown", F.lit(True))
+    # Written first: Spark then knows how few they are, and joins them without moving the quotes.
+    found = output_dir(quotes.sparkSession, "unknown_tokens")
+    unknown_token_ids(long_enough, "quote_id", "tokens", vocabulary).write.parquet(found)
+    unknown = quotes.sparkSession.read.parquet(found).withColumn("_unknown", F.lit(True))
     checked = quotes.join(unknown, "quote_id", "left").withColumn(
         "reason", F.when(short, F.lit("too_short")).when(F.col("_unknown"), F.lit("unknown_token")))
     valid = checked.where(F.col("reason").isNull()).select(*quotes.columns)
@@ -117,7 +119,8 @@ def quote_position_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quote_attention_first_layer(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs = next_token_pairs(valid_quotes(spark, base_dir))
+    # Quotes that begin with the same words begin with the same weights, which are stored in less space side by side.
+    pairs = next_token_pairs(valid_quotes(spark, base_dir)).sortWithinPartitions("x")
     weights = pairs.select("quote_id", F.posexplode(
         causal_attention(F.transform("x", position_embedding), EMBED_DIM)).alias("q_pos", "weights"))
     return weights.select("quote_id", "q_pos", F.posexplode("weights").alias("k_pos", "weight"))

@@ -49,6 +49,12 @@ def test_validation_reasons(spark):
     assert decoded.first().t == "the ."
 
 
+def test_validation_does_not_shuffle_the_quotes(spark, sf_small, capsys):
+    quotes.valid_quotes(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_decoding_with_sparse_ids_joins(spark):
     q = spark.createDataFrame([(1, [5, 0, 5]), (2, [0])], "quote_id bigint, tokens array<bigint>")
     v = spark.createDataFrame([(0, "a", 1), (5, "b", 1)], "token_id bigint, word string, count bigint")
