@@ -57,6 +57,21 @@ def test_word_lookup_gives_the_ids_of_whole_texts(monkeypatch, file):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain_ids(tokenizer_json, t) for t in texts]
 
 
+def test_plain_words_are_merged_without_splitting_them_again(monkeypatch, tokenizer_json):
+    letters = [chr(c) for c in range(0x500) if chr(c).isalpha()]
+    # Made up for the test: every Latin, Greek and Cyrillic letter inside, before and behind others, with punctuation.
+    texts = ["First " + " ".join(f"{c}a{c}b{c}{m}" for c in letters for m in ("", ".", "',\n\"")),
+             "Then it stops.\nIt's (well) \u00e9t\u00e9, \u0441\u043b\u043e\u0432\u043e! \u03bb\u03cc\u03b3\u03bf\u03c2'"]
+    encoder = tokens.Encoder(tokenizer_json)
+    got = encoder.encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [plain_ids(tokenizer_json, t) for t in texts]
+
+    split, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda parts: split.extend(parts) or encode(parts))
+    encoder.encode(["New words, more words;\nall of them plain!"])
+    assert split == ["New"]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], list(range(1000)), [0, 1 << 40]])
 def test_elias_fano_selects_every_value(values):
     sequence = token_files.EliasFano.encode(np.asarray(values, dtype=np.int64), max(values, default=0) + 1)
