@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.components import add_links, few_tasks
-from kiln.session import materialize, output_dir
+from kiln.session import materialize, output_dir, store
 from kiln.sources.tables import read_table
 
 #: Bytes of text hashed at a time.
@@ -202,17 +202,13 @@ def similar_components(docs: DataFrame, out: str, width: int = 4, percent: int =
     named by its smallest ``doc_id``.  Texts without words, empty and null ones
     have no shingles and no links.  ``doc_id`` must be unique and not null.
     """
-    spark = docs.sparkSession
-    _sketches(docs, width, percent).write.parquet(f"{out}/sketches")
-    every = spark.read.parquet(f"{out}/sketches")
+    every = store(_sketches(docs, width, percent), f"{out}/sketches")
     same = materialize(every.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("doc_id")))
     sketches = every.join(same.select("doc_id"), "doc_id", "left_semi")
-    _shared_prefixes(sketches, percent).write.parquet(f"{out}/prefixes")
-    prefixes = spark.read.parquet(f"{out}/prefixes")
+    prefixes = store(_shared_prefixes(sketches, percent), f"{out}/prefixes")
     met = prefixes.groupBy("h").agg(F.count("*").alias("k")).where("k > 1").select("h")
     prefixes = materialize(prefixes.join(met, "h"))
-    _sets(docs.join(prefixes.select("doc_id").distinct(), "doc_id", "left_semi"), width).write.parquet(f"{out}/sets")
-    sets = spark.read.parquet(f"{out}/sets")
+    sets = store(_sets(docs.join(prefixes.select("doc_id").distinct(), "doc_id", "left_semi"), width), f"{out}/sets")
 
     components = None
     for turn, hubs in enumerate([*HUBS, 1]):
